@@ -4,16 +4,19 @@
 gaps) without moving all rows into one partition, which is what an unpartitioned
 ``row_number()`` window would do:
 
-1. range-partition the rows on the order (one shuffle, sampled bounds) and sort
-   each partition;
-2. count the rows of each partition -- a table with one row per partition, whose
-   size is bounded by the partition count, so broadcasting it is safe;
-3. turn the counts into start offsets with a running sum over that small table;
+1. range-partition the rows on the order (one shuffle, sampled bounds), sort each
+   partition, and tag every row with its partition id and its index inside the
+   partition;
+2. checkpoint that result (a reliable checkpoint in the shared checkpoint folder);
+3. count the rows of each partition -- a table with one row per partition, whose
+   size is bounded by the partition count, so broadcasting it is safe -- and turn
+   the counts into start offsets with a running sum over that small table;
 4. position = offset of the partition + index of the row inside it.
 
-Steps 2 and 4 read the same range exchange (Spark reuses it), and the exchange has
-an explicit partition count, so adaptive execution never coalesces it and the
-partition ids seen by both steps agree.
+The checkpoint is what makes steps 3 and 4 agree: range bounds are sampled each
+time an exchange is planned, so two separate evaluations could split the rows
+differently. Reading one materialised copy also cuts the lineage, and a lost
+executor is recovered from the checkpoint files rather than by re-sampling.
 
 A long run of rows that are equal in the order key would land in one range
 partition. Pass ``tie`` -- a column that is distinct per row and computed where the
@@ -56,19 +59,16 @@ def number_rows(
     keys = list(order) + ([F.col(tie).asc()] if tie else [])
     n = partition_count(df, partitions)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    part = F.spark_partition_id()
+    local_index = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_INDEX_BITS)
+    indexed = ranged.select(*keep, part.alias("_part"), local_index.alias("_index")).checkpoint(eager=True)
 
-    indexed = ranged.select(
-        *keep,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
-    sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
 
-    local_index = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_INDEX_BITS)
     return indexed.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + local_index + F.lit(start)).cast("long").alias(name), *keep
+        (F.col("_offset") + F.col("_index") + F.lit(start)).cast("long").alias(name), *keep
     )
 
 

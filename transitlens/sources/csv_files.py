@@ -25,14 +25,20 @@ _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": '""',
+    "nullValue": "",
     "encoding": "UTF-8",
 }
 
+# On read an unquoted empty field is NULL and a quoted one ("") the empty string.
+# The null marker is set to a lone NUL character so that "" is not also turned
+# into NULL.
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0000",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
