@@ -28,9 +28,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field per match: runs of ordinary characters or quoted segments, each
-# consumed possessively so the scan is linear.
-_FIELD_PATTERN = r'(?:^|,)((?:[^,"]++|"[^"]*+")*+)'
+# One CSV field per match, each preceded by its separating comma (the line is
+# given a leading comma, so no match is ever empty): runs of ordinary characters or
+# quoted segments (a quote left open runs to the end of the line), consumed
+# possessively so the scan is linear.
+_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -59,7 +61,7 @@ ROUTE_RULES = (
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a CSV line."""
-    return F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
