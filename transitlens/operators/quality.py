@@ -159,3 +159,33 @@ def late_batch_rows(route_batches: DataFrame) -> DataFrame:
     late = route_batches.join(nxt, "batch_no").where(F.col("received_at") > F.col("next_batch_start"))
     return late.select("batch_no", "seq", "received_at", "next_batch_start").dropDuplicates(["batch_no", "seq"])
 
+
+
+# Travel times above this many minutes are treated as placeholders or errors (a
+# single hop of more than ten hours).
+MAX_PLAUSIBLE_MINUTES = 600
+
+
+def travel_time_outliers(routes: DataFrame, max_minutes: int = MAX_PLAUSIBLE_MINUTES) -> DataFrame:
+    """Route rows whose travel time cannot be a real hop: missing, zero or
+    negative, or above ``max_minutes``; ``issue`` says which."""
+    t = F.col("travel_time")
+    issue = (
+        F.when(t.isNull(), F.lit("missing"))
+        .when(t <= 0, F.lit("not positive"))
+        .when(t > max_minutes, F.lit("too long"))
+    )
+    flagged = routes.select("route_id", "from_stop", "to_stop", "bus_number", "travel_time", issue.alias("issue"))
+    return flagged.where(F.col("issue").isNotNull())
+
+
+def duplicate_batch_rows(route_batches: DataFrame) -> DataFrame:
+    """(batch_no, seq) keys delivered more than once, with how many copies
+    arrived and the first and last arrival. Partial aggregation collapses the
+    copies before the shuffle."""
+    per_key = route_batches.groupBy("batch_no", "seq").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return per_key.where(F.col("copies") >= 2)

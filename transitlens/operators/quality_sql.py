@@ -74,3 +74,15 @@ SELECT DISTINCT r.batch_no, r.seq, r.received_at, s.first_received AS next_batch
 FROM route_batches r JOIN starts s ON s.batch_no = r.batch_no + 1
 WHERE r.received_at > s.first_received
 """
+
+TRAVEL_TIME_OUTLIERS = """
+SELECT route_id, from_stop, to_stop, bus_number, travel_time,
+       CASE WHEN travel_time IS NULL THEN 'missing' WHEN travel_time <= 0 THEN 'not positive'
+            ELSE 'too long' END AS issue
+FROM routes WHERE travel_time IS NULL OR travel_time <= 0 OR travel_time > 600
+"""
+
+DUPLICATE_BATCH_ROWS = """
+SELECT batch_no, seq, COUNT(*) AS copies, MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM route_batches GROUP BY batch_no, seq HAVING COUNT(*) >= 2
+"""

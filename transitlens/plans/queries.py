@@ -306,6 +306,14 @@ def late_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.late_batch_rows(tables.read_route_batches(spark, data_dir))
 
 
+def travel_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_ops.travel_time_outliers(tables.read_routes(spark, data_dir))
+
+
+def duplicate_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_ops.duplicate_batch_rows(tables.read_route_batches(spark, data_dir))
+
+
 # Summaries and reports ---------------------------------------------------------
 
 
