@@ -66,30 +66,32 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and turn doubled quotes into one."""
-    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.substring(field, 2, F.greatest(F.length(field) - 2, F.lit(0)))
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _clean_line(line: Column, line_no: Column) -> Column:
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.when(line_no == 1, F.regexp_replace(no_cr, r"^\x{FEFF}", "")).otherwise(no_cr)
+    """Drop one trailing carriage return, and a leading byte-order mark on line 1."""
+    no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    has_bom = (line_no == 1) & no_cr.startswith("\ufeff")
+    return F.when(has_bom, no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
-def _typed(raw: Column, kind: str) -> tuple[Column, Column]:
-    """(value, ok) for one field; ``raw`` is the unquoted field text."""
+def _check_and_value(text: Column, kind: str) -> tuple[Column, Column]:
+    """(ok, value) for one field; ``text`` is the unquoted field, already trimmed
+    unless the kind is text."""
     if kind == "text":
-        return F.when(raw != "", raw), F.lit(True)
-    text = F.trim(raw)
+        return F.lit(True), F.when(text != "", text)
     empty = text == ""
     if kind == "decimal":
         ok = empty | text.rlike(_DECIMAL_PATTERN)
-        return F.when(~empty & ok, text.try_cast("double")), ok
+        return ok, F.when(~empty & ok, text.try_cast("double"))
     target = "int" if kind == "int" else "long"
     value = F.when(text.rlike(_INTEGER_PATTERN), text.try_cast(target))
     if kind == "id":
-        return value, value.isNotNull()
-    return value, empty | value.isNotNull()
+        return value.isNotNull(), value
+    return empty | value.isNotNull(), value
 
 
 def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFrame:
@@ -97,11 +99,12 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
 
     Returns ``file_name, line_no, line, reason`` plus one typed column per rule;
     ``reason`` is NULL for an accepted line. Header lines and blank data lines of
-    files with a valid header are left out."""
+    files with a valid header are left out.
+
+    The work is staged in successive projections -- split, pick and unquote each
+    field once, then check and convert -- so no field is parsed twice."""
     names = [r.name for r in rules]
-    cleaned = lines.select(
-        "file_name", "line_no", "line", _clean_line(F.col("line"), F.col("line_no")).alias("text")
-    )
+    cleaned = lines.select("file_name", "line_no", "line", _clean_line(F.col("line"), F.col("line_no")).alias("text"))
 
     header_fields = F.transform(split_fields(F.col("text")), lambda f: F.lower(F.trim(unquote(F.trim(f)))))
     expected = F.array(*[F.lit(n) for n in sorted(names)])
@@ -116,23 +119,41 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
     good_header = F.col("header").isNotNull()
     blank = F.trim(F.col("text")) == ""
     data = data.where(~(good_header & ((F.col("line_no") == 1) | blank)))
-    split = data.select("file_name", "line_no", "line", "header", "text", split_fields(F.col("text")).alias("fields"))
 
-    fields = F.col("fields")
-    right_count = F.size(fields) == len(names)
+    split = data.select("file_name", "line_no", "line", "header", "text", split_fields(F.col("text")).alias("fields"))
+    shape = split.select(
+        "file_name",
+        "line_no",
+        "line",
+        good_header.alias("_header_ok"),
+        (F.array_join("fields", ",") == F.col("text")).alias("_quoting_ok"),
+        (F.size("fields") == len(names)).alias("_count_ok"),
+        *[
+            unquote(F.try_element_at("fields", F.array_position(F.col("header"), F.lit(r.name)).cast("int"))).alias(r.name)
+            for r in rules
+        ],
+    )
+    trimmed = shape.select(
+        "file_name", "line_no", "line", "_header_ok", "_quoting_ok", "_count_ok",
+        *[(F.col(r.name) if r.kind == "text" else F.trim(F.col(r.name))).alias(r.name) for r in rules],
+    )
+    checks = [_check_and_value(F.col(r.name), r.kind) for r in rules]
+    checked = trimmed.select(
+        "file_name", "line_no", "line", "_header_ok", "_quoting_ok", "_count_ok",
+        *[ok.alias(f"_ok_{r.name}") for r, (ok, _) in zip(rules, checks)],
+        *[value.alias(r.name) for r, (_, value) in zip(rules, checks)],
+    )
     reason = (
-        F.when(~good_header, F.lit("bad header"))
-        .when(F.array_join(fields, ",") != F.col("text"), F.lit("bad quoting"))
-        .when(~right_count, F.lit("wrong field count"))
+        F.when(~F.col("_header_ok"), F.lit("bad header"))
+        .when(~F.col("_quoting_ok"), F.lit("bad quoting"))
+        .when(~F.col("_count_ok"), F.lit("wrong field count"))
+    )
+    for r in rules:
+        reason = reason.when(~F.col(f"_ok_{r.name}"), F.lit(f"bad {r.name}"))
+    usable = F.col("_header_ok") & F.col("_count_ok")
+    return checked.select(
+        "file_name", "line_no", "line", reason.alias("reason"), *[F.when(usable, F.col(n)).alias(n) for n in names]
     )
-    values = []
-    for rule in rules:
-        position = F.array_position(F.col("header"), F.lit(rule.name)).cast("int")
-        raw = unquote(F.element_at(fields, position))
-        value, ok = _typed(raw, rule.kind)
-        values.append(F.when(good_header & right_count, value).alias(rule.name))
-        reason = reason.when(~ok, F.lit(f"bad {rule.name}"))
-    return split.select("file_name", "line_no", "line", reason.alias("reason"), *values)
 
 
 def accepted_rows(parsed: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFrame:
