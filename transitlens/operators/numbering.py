@@ -84,3 +84,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, *, rank: str | None =
     if rank is None:
         return best
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank), *df.columns)
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order``, for a quick look at a table."""
+    return top_k(df, order, n, rank=None)

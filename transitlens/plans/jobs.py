@@ -56,6 +56,19 @@ def ranked_connectivity(stops: DataFrame, routes: DataFrame) -> DataFrame:
     return ranked.select(*RANKING.fieldNames())
 
 
+def write_connectivity_csv(conn: DataFrame, path: str, *, tie: str | None = None) -> None:
+    """Export the five connectivity columns of every stops row, with ``position``,
+    in ranking order (best connected first)."""
+    ranking = conn_ops.connectivity_ranking(conn, tie=tie).select(*RANKING.fieldNames())
+    csv_files.write_csv(ranking.sortWithinPartitions("position"), path)
+
+
+def write_bus_frequency_csv(routes: DataFrame, path: str) -> None:
+    """Export route rows per bus, busiest bus first, with ``position``."""
+    buses = route_ops.bus_frequency_ranking(routes)
+    csv_files.write_csv(buses.sortWithinPartitions("position"), path)
+
+
 def network_analysis_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the whole analysis and write its three outputs under ``out_dir``:
     ``connectivity/`` and ``bus_frequency/`` (CSV) and ``report/`` (text).
@@ -64,10 +77,8 @@ def network_analysis_export(spark: SparkSession, data_dir: str, out_dir: str) ->
     tagged = stops.withColumn("_row", F.monotonically_increasing_id())
     conn = conn_ops.stop_connectivity(tagged, routes, carry=("_row",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranking = conn_ops.connectivity_ranking(conn, tie="_row").select(*RANKING.fieldNames())
-        csv_files.write_csv(ranking.sortWithinPartitions("position"), f"{out_dir}/connectivity")
-        buses = route_ops.bus_frequency_ranking(routes)
-        csv_files.write_csv(buses.sortWithinPartitions("position"), f"{out_dir}/bus_frequency")
+        write_connectivity_csv(conn, f"{out_dir}/connectivity", tie="_row")
+        write_bus_frequency_csv(routes, f"{out_dir}/bus_frequency")
         report = summary.network_report(stops, routes, conn=conn)
         csv_files.write_report_text(report, f"{out_dir}/report")
     finally:

@@ -20,7 +20,7 @@ from transitlens.operators import graph as graph_ops
 from transitlens.operators import paths as path_ops
 from transitlens.operators import quality as quality_ops
 from transitlens.operators import routes as route_ops
-from transitlens.operators.numbering import top_k
+from transitlens.operators.numbering import preview
 from transitlens.plans import jobs, summary
 from transitlens.plans.workspace import run_dir
 from transitlens.sources import tables
@@ -222,11 +222,11 @@ def stops_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.asc_nulls_last("latitude"),
         F.asc_nulls_last("longitude"),
     ]
-    return top_k(stops, order, 5, rank=None)
+    return preview(stops, order, 5)
 
 
 def routes_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_k(tables.read_routes(spark, data_dir), [F.asc("route_id")], 5, rank=None)
+    return preview(tables.read_routes(spark, data_dir), [F.asc("route_id")], 5)
 
 
 # Graph ----------------------------------------------------------------------------
