@@ -8,9 +8,11 @@ nothing; with non-negative costs that is after at most (number of stops) rounds,
 and in practice after about the largest number of hops on a best path (16 rounds
 on the sf0.1 test network).
 
-Parallel hops between the same two stops are reduced to the cheapest first. The
-edge table is hash-partitioned by its source stop once and checkpointed, so each
-round shuffles only the frontier and the improvements. The state is checkpointed
+Parallel hops between the same two stops are reduced to the cheapest first and the
+result is checkpointed once. It stays spread by stop pair rather than by source
+stop, so a hub's many hops do not pile up in one partition. Each round, adaptive
+execution broadcasts a small frontier against the hops, or shuffles both and splits
+the hub's skewed partition when the frontier is large. The state is checkpointed
 (reliably, in the shared checkpoint folder) every round to keep the lineage short.
 """
 
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators import connectivity as conn_ops
-from transitlens.operators.numbering import partition_count
 
 
 def usable_hops(routes: DataFrame) -> DataFrame:
@@ -47,9 +48,7 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
     reached stop and whether it improved in the last round. A round relaxes the
     hops leaving fresh stops and merges the candidates with a full outer join;
     the new state is checkpointed, which runs the round and cuts the lineage."""
-    hops = usable_hops(routes)
-    n = partition_count(hops)
-    hops = hops.repartition(n, "src").checkpoint()
+    hops = usable_hops(routes).checkpoint()
 
     state = sources.select(
         F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")
