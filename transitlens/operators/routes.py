@@ -38,6 +38,32 @@ def bus_frequency(routes: DataFrame) -> DataFrame:
     return routes.groupBy("bus_number").agg(F.count(F.lit(1)).alias("route_count"))
 
 
+def bus_travel_partials(routes: DataFrame) -> DataFrame:
+    """Per bus: route rows and the sum, count and extremes of its travel times --
+    one pass over ``routes`` from which route totals, distinct buses, the busiest
+    bus and travel-time statistics all follow."""
+    t = F.col("travel_time")
+    return routes.groupBy("bus_number").agg(
+        F.count(F.lit(1)).alias("route_count"),
+        F.sum(t).alias("time_sum"),
+        F.count(t).alias("time_count"),
+        F.max(t).alias("max_travel"),
+        F.min(t).alias("min_travel"),
+    )
+
+
+def route_totals_from_partials(per_bus: DataFrame) -> DataFrame:
+    """One row: ``total_routes, unique_buses, avg_travel, max_travel, min_travel``
+    from ``bus_travel_partials``."""
+    return per_bus.agg(
+        F.coalesce(F.sum("route_count"), F.lit(0)).cast("long").alias("total_routes"),
+        F.count(F.lit(1)).alias("unique_buses"),
+        F.try_divide(F.sum("time_sum").cast("double"), F.sum("time_count").cast("double")).alias("avg_travel"),
+        F.max("max_travel").alias("max_travel"),
+        F.min("min_travel").alias("min_travel"),
+    )
+
+
 def bus_order() -> list[Column]:
     return [F.desc("route_count"), F.asc_nulls_last("bus_number")]
 

@@ -2,7 +2,9 @@
 
 Everything is assembled from one-row aggregates. Aggregates over the same input
 are fused into one ``agg`` (stop count, degree statistics and class counts all
-come from one pass over the connectivity table), and the one-row results are
+come from one pass over the connectivity table; route count, distinct buses, the
+busiest bus and travel-time statistics all come from one per-bus aggregate), and
+the one-row results are
 combined with broadcast cross joins whose sides are one row by construction. The
 main hub and the most active bus may be missing (empty input), so they are
 attached with a left join on ``true``.
@@ -17,6 +19,7 @@ from transitlens.functions import classes as C
 from transitlens.operators import connectivity as conn_ops
 from transitlens.operators import graph as graph_ops
 from transitlens.operators import routes as route_ops
+from transitlens.operators.numbering import top_k
 
 
 def density(total_routes: Column, total_stops: Column) -> Column:
@@ -53,19 +56,18 @@ def network_summary(stops: DataFrame, routes: DataFrame, *, conn: DataFrame | No
         *conn_ops.degree_aggregates(),
         *conn_ops.class_count_aggregates(),
     )
-    route_side = routes.agg(F.count(F.lit(1)).alias("total_routes"), *route_ops.travel_aggregates())
-    buses = route_ops.bus_frequency(routes)
-    bus_side = buses.agg(F.count(F.lit(1)).alias("unique_buses"))
+    per_bus = route_ops.bus_travel_partials(routes)
+    route_side = route_ops.route_totals_from_partials(per_bus)
     sizes = graph_ops.graph_size(stops, routes)
 
     hub = conn_ops.main_hub(conn).select(
         *[F.col(c).alias(f"hub_{c}") for c in ("stop_id", "stop_name", "outgoing", "incoming", "total_connections")]
     )
-    top = route_ops.most_active_bus(routes).select(
+    top = top_k(per_bus.select("bus_number", "route_count"), route_ops.bus_order(), 1, rank=None).select(
         F.col("bus_number").alias("top_bus_number"), F.col("route_count").alias("top_route_count")
     )
 
-    row = stop_side.crossJoin(F.broadcast(route_side)).crossJoin(F.broadcast(bus_side)).crossJoin(F.broadcast(sizes))
+    row = stop_side.crossJoin(F.broadcast(route_side)).crossJoin(F.broadcast(sizes))
     row = _attach_optional(_attach_optional(row, hub), top)
     return row.select(
         "total_stops",
