@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.graph import node_table
+from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
 def _canonical_edges(links: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def component_edges(links: DataFrame, *, max_rounds: int = 200) -> DataFrame:
     """``u, v``: each non-smallest node ``v`` of a part linked to the part's
     smallest node ``u``. ``links`` has columns ``a, b`` (direction ignored)."""
+    ensure_checkpoint_dir(links.sparkSession)
     edges = _canonical_edges(links).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(edges):

@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.plans.workspace import ensure_checkpoint_dir
+
 _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -55,6 +57,7 @@ def number_rows(
     column the caller keeps. ``tie``, if given, is appended to the order and
     dropped from the result.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keep = [c for c in df.columns if c != tie]
     keys = list(order) + ([F.col(tie).asc()] if tie else [])
     n = partition_count(df, partitions)

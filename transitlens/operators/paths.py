@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators import connectivity as conn_ops
+from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
 def usable_hops(routes: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
     reached stop and whether it improved in the last round. A round relaxes the
     hops leaving fresh stops and merges the candidates with a full outer join;
     the new state is checkpointed, which runs the round and cuts the lineage."""
+    ensure_checkpoint_dir(routes.sparkSession)
     hops = usable_hops(routes).checkpoint()
 
     state = sources.select(
