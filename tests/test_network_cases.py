@@ -17,6 +17,7 @@ from transitlens.operators import routes as route_ops
 from transitlens.plans import summary
 from transitlens.sources import schemas
 
+# Stop names of the sample network, made up for the test.
 SAMPLE_NAMES = [
     "Central Station", "Bus Stand", "Railway Station", "City Center", "Mall Road",
     "University", "Hospital", "Airport", "Tech Park", "Stadium",
@@ -62,6 +63,7 @@ def sample(spark):
 
 @pytest.fixture(scope="module")
 def edge(spark):
+    # A network made up for the test, one defect per row.
     stops = spark.createDataFrame(
         [(1, "Alpha", 1.0, 1.0), (2, 'Pier "A", East', 2.0, 2.0), (3, "Gamma", 3.0, 3.0),
          (4, "Delta", 4.0, 4.0), (5, "Echo", 5.0, 5.0)],
