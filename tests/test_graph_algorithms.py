@@ -90,6 +90,17 @@ def test_hub_travel_times_match_dijkstra(network):
     assert got == _dijkstra(101, hops)
 
 
+def test_hub_reachability_matches_dijkstra(network):
+    stops, routes = network
+    got = {r.within_minutes: (r.reachable_stops, r.share) for r in paths.hub_reachability(stops, routes).collect()}
+    dist = _dijkstra(101, [(r.from_stop, r.to_stop, r.travel_time) for r in routes.collect()])
+    ids = {r.stop_id for r in stops.select("stop_id").collect()}
+    for limit in (30, 60, 90):
+        reached = sum(1 for i in ids if dist.get(i, float("inf")) <= limit)
+        assert got[limit][0] == reached
+        assert abs(got[limit][1] - reached / len(ids)) < 1e-12
+
+
 def test_no_stops_gives_no_travel_times(spark):
     stops = spark.createDataFrame([], schemas.STOPS)
     routes = spark.createDataFrame([(1, 1, 2, 1, 5)], schemas.ROUTES)

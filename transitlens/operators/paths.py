@@ -79,3 +79,31 @@ def hub_travel_times(stops: DataFrame, routes: DataFrame) -> DataFrame:
     conn = conn_ops.stop_connectivity(stops, routes)
     hub = conn_ops.main_hub(conn).select("stop_id")
     return least_travel_times(hub, routes)
+
+
+# Travel-time limits, in minutes, of the hub reachability report.
+REACH_MINUTES = (30, 60, 90)
+
+
+def hub_reachability(stops: DataFrame, routes: DataFrame, minutes=REACH_MINUTES) -> DataFrame:
+    """``within_minutes, reachable_stops, share``: how many distinct stop ids the
+    main hub reaches within each travel-time limit (the hub itself included), and
+    their share of all distinct stop ids. Unknown endpoints are not stops."""
+    times = hub_travel_times(stops, routes)
+    ids = stops.select("stop_id").distinct()
+    reached = ids.join(times, "stop_id", "left")
+    limits = [
+        F.count_if(F.col("min_travel_time") <= m).alias(f"r{m}") for m in minutes
+    ]
+    per_limit = reached.agg(F.count(F.lit(1)).alias("stops"), *limits)
+    rows = F.array(
+        *[
+            F.struct(F.lit(m).alias("within_minutes"), F.col(f"r{m}").alias("reachable_stops"))
+            for m in minutes
+        ]
+    )
+    return per_limit.select("stops", F.inline(rows)).select(
+        "within_minutes",
+        F.col("reachable_stops").cast("long"),
+        F.try_divide(F.col("reachable_stops").cast("double"), F.col("stops").cast("double")).alias("share"),
+    )

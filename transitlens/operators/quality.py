@@ -189,3 +189,36 @@ def duplicate_batch_rows(route_batches: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"),
     )
     return per_key.where(F.col("copies") >= 2)
+
+
+# A stop whose coordinates lie more than this many degrees from the network's
+# centre, while the same pair swapped lies within it, is reported as swapped.
+SWAP_RADIUS_DEGREES = 5.0
+
+
+def stop_coordinate_issues(stops: DataFrame, radius: float = SWAP_RADIUS_DEGREES) -> DataFrame:
+    """Stops rows whose coordinates cannot be drawn as they are: ``missing`` (either
+    value NULL), ``zero`` (both 0), ``out of range`` (beyond +-90 / +-180) or
+    ``swapped`` (far from the network's centre, but near it with latitude and
+    longitude exchanged). The centre is the median of the usable coordinates,
+    from mergeable quantile summaries, so it costs one aggregation."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    missing = lat.isNull() | lon.isNull()
+    zero = (lat == 0) & (lon == 0)
+    out_of_range = (F.abs(lat) > 90) | (F.abs(lon) > 180)
+    usable = stops.where(~missing & ~zero & ~out_of_range)
+    centre = usable.agg(
+        F.percentile_approx("latitude", 0.5).alias("c_lat"), F.percentile_approx("longitude", 0.5).alias("c_lon")
+    )
+    near = (F.abs(lat - F.col("c_lat")) <= radius) & (F.abs(lon - F.col("c_lon")) <= radius)
+    near_swapped = (F.abs(lon - F.col("c_lat")) <= radius) & (F.abs(lat - F.col("c_lon")) <= radius)
+    issue = (
+        F.when(missing, F.lit("missing"))
+        .when(zero, F.lit("zero"))
+        .when(out_of_range, F.lit("out of range"))
+        .when(~near & near_swapped, F.lit("swapped"))
+    )
+    flagged = stops.crossJoin(F.broadcast(centre)).select(
+        "stop_id", "stop_name", "latitude", "longitude", issue.alias("issue")
+    )
+    return flagged.where(F.col("issue").isNotNull())

@@ -272,6 +272,10 @@ def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_ops.hub_travel_times(*_network(spark, data_dir))
 
 
+def hub_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return path_ops.hub_reachability(*_network(spark, data_dir))
+
+
 # Data quality --------------------------------------------------------------------
 
 
@@ -314,6 +318,10 @@ def duplicate_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.duplicate_batch_rows(tables.read_route_batches(spark, data_dir))
 
 
+def stop_coordinate_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_ops.stop_coordinate_issues(tables.read_stops(spark, data_dir))
+
+
 # Summaries and reports ---------------------------------------------------------
 
 
