@@ -231,7 +231,9 @@ def connectivity_chart(stops: DataFrame, routes: DataFrame, *, tie: str | None =
     first) with their colour, and the mean line value on every row."""
     conn = conn_ops.stop_connectivity(stops, routes, carry=(tie,) if tie else ())
     bars = conn_ops.connectivity_chart_order(conn, tie=tie)
-    mean = conn.agg(F.avg("total_connections").alias("avg_degree"))
+    # The bars hold every stops row and are already materialised by the numbering,
+    # so the mean is taken from them rather than recomputing the degrees.
+    mean = bars.agg(F.avg("total_connections").alias("avg_degree"))
     return bars.crossJoin(F.broadcast(mean)).select(
         "position",
         "stop_id",
