@@ -14,12 +14,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
@@ -33,6 +42,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared folder named by the
     session setting ``spark.checkpoint.dir`` when the context has no folder yet."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(spark))
