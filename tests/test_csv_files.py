@@ -78,3 +78,25 @@ def test_report_is_one_file_in_line_order(spark):
     (part,) = glob.glob(f"{out}/part-*")
     with open(part, encoding="utf-8") as f:
         assert f.read().splitlines() == ["a | y: ", "a | z: 2", "b | x: 3"]
+
+
+def test_bus_frequency_export_is_busiest_first(spark):
+    out = tempfile.mkdtemp(prefix="buses-")
+    routes = spark.createDataFrame([(i, 1, 2, i % 37, 5) for i in range(1, 500)], schemas.ROUTES).repartition(4)
+    jobs.write_bus_frequency_csv(routes, f"{out}/buses")
+    rows = []
+    for part in sorted(glob.glob(f"{out}/buses/part-*.csv")):
+        with open(part, encoding="utf-8") as f:
+            rows.extend(tuple(int(v) for v in line.split(",")) for line in f.read().splitlines()[1:])
+    assert [r[0] for r in rows] == list(range(1, 38))
+    counts = [r[2] for r in rows]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_header_only_file_is_an_empty_typed_table(spark):
+    out = tempfile.mkdtemp(prefix="header-only-")
+    with open(f"{out}/stops.csv", "w", encoding="utf-8") as f:
+        f.write("stop_id,stop_name,latitude,longitude\n")
+    df = csv_files.read_stops_csv(spark, out)
+    assert df.count() == 0
+    assert df.schema == schemas.STOPS
