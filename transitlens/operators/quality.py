@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.connectivity import endpoint_rows, isolated_stop_ids
+from transitlens.operators.single_row import attach
 
 
 def _stop_ids(stops: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def route_quality_summary(routes: DataFrame, stops: DataFrame) -> DataFrame:
         .distinct()
         .agg(F.count(F.lit(1)).alias("_pairs"))
     )
-    row = basic.crossJoin(F.broadcast(unknown)).crossJoin(F.broadcast(pairs))
+    row = attach(basic, unknown, pairs)
     return row.select(
         "total_routes",
         "null_from",
@@ -218,7 +219,7 @@ def stop_coordinate_issues(stops: DataFrame, radius: float = SWAP_RADIUS_DEGREES
         .when(out_of_range, F.lit("out of range"))
         .when(~near & near_swapped, F.lit("swapped"))
     )
-    flagged = stops.crossJoin(F.broadcast(centre)).select(
+    flagged = attach(stops, centre).select(
         "stop_id", "stop_name", "latitude", "longitude", issue.alias("issue")
     )
     return flagged.where(F.col("issue").isNotNull())

@@ -4,10 +4,9 @@ Everything is assembled from one-row aggregates. Aggregates over the same input
 are fused into one ``agg`` (stop count, degree statistics and class counts all
 come from one pass over the connectivity table; route count, distinct buses, the
 busiest bus and travel-time statistics all come from one per-bus aggregate), and
-the one-row results are
-combined with broadcast cross joins whose sides are one row by construction. The
-main hub and the most active bus may be missing (empty input), so they are
-attached with a left join on ``true``.
+the one-row results are attached to each other as scalar subqueries
+(``single_row.attach``). The main hub and the most active bus may be missing
+(empty input); they then give NULL values.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from transitlens.operators import connectivity as conn_ops
 from transitlens.operators import graph as graph_ops
 from transitlens.operators import routes as route_ops
 from transitlens.operators.numbering import top_k
+from transitlens.operators.single_row import attach
 
 
 def density(total_routes: Column, total_stops: Column) -> Column:
@@ -33,7 +33,7 @@ def density(total_routes: Column, total_stops: Column) -> Column:
 def network_counts(stops: DataFrame, routes: DataFrame) -> DataFrame:
     a = stops.agg(F.count(F.lit(1)).alias("total_stops"))
     b = routes.agg(F.count(F.lit(1)).alias("total_routes"))
-    return a.crossJoin(F.broadcast(b))
+    return attach(a, b)
 
 
 def network_density(stops: DataFrame, routes: DataFrame) -> DataFrame:
@@ -41,11 +41,6 @@ def network_density(stops: DataFrame, routes: DataFrame) -> DataFrame:
     return counts.select(density(F.col("total_routes"), F.col("total_stops")).alias("density_pct"))
 
 
-def _attach_optional(row: DataFrame, maybe_row: DataFrame) -> DataFrame:
-    """Left-join a zero-or-one-row frame onto a one-row frame."""
-    return row.join(F.broadcast(maybe_row), F.lit(True), "left")
-
-
 def network_summary(stops: DataFrame, routes: DataFrame, *, conn: DataFrame | None = None) -> DataFrame:
     """Every headline number of the network in exactly one row. ``conn`` may pass
     an already computed connectivity table."""
@@ -67,8 +62,7 @@ def network_summary(stops: DataFrame, routes: DataFrame, *, conn: DataFrame | No
         F.col("bus_number").alias("top_bus_number"), F.col("route_count").alias("top_route_count")
     )
 
-    row = stop_side.crossJoin(F.broadcast(route_side)).crossJoin(F.broadcast(sizes))
-    row = _attach_optional(_attach_optional(row, hub), top)
+    row = attach(stop_side, route_side, sizes, hub, top)
     return row.select(
         "total_stops",
         "total_routes",
@@ -109,7 +103,7 @@ def key_findings(stops: DataFrame, routes: DataFrame) -> DataFrame:
     hub = conn_ops.main_hub(conn).select(
         F.col("stop_name").alias("hub_stop_name"), F.col("total_connections").alias("hub_total_connections")
     )
-    row = _attach_optional(stop_side.crossJoin(F.broadcast(route_side)), hub)
+    row = attach(stop_side, route_side, hub)
     return row.select(
         "hub_stop_name",
         "hub_total_connections",
@@ -124,7 +118,7 @@ def format_metric(stops: DataFrame, routes: DataFrame) -> DataFrame:
     conn = conn_ops.stop_connectivity(stops, routes)
     stop_side = conn.agg(F.count(F.lit(1)).alias("total_stops"), F.avg("total_connections").alias("avg_degree"))
     route_side = routes.agg(F.count(F.lit(1)).alias("total_routes"), F.avg("travel_time").alias("avg_travel"))
-    row = stop_side.crossJoin(F.broadcast(route_side))
+    row = attach(stop_side, route_side)
     return row.select(
         C.format_fixed("avg_degree", 2).alias("avg_degree_text"),
         C.format_fixed("avg_travel", 2).alias("avg_travel_text"),
@@ -221,7 +215,7 @@ def network_report(
         )
         for i, (section, label, value) in enumerate(tail)
     ]
-    tail_rows = s.crossJoin(F.broadcast(n_hubs)).select(F.inline(F.array(*tail_structs)))
+    tail_rows = attach(s, n_hubs).select(F.inline(F.array(*tail_structs)))
     report = head_rows.unionByName(hub_rows).unionByName(tail_rows)
     return report.select(F.col("line_no").cast("int"), "section", "label", "value")
 
@@ -234,7 +228,7 @@ def connectivity_chart(stops: DataFrame, routes: DataFrame, *, tie: str | None =
     # The bars hold every stops row and are already materialised by the numbering,
     # so the mean is taken from them rather than recomputing the degrees.
     mean = bars.agg(F.avg("total_connections").alias("avg_degree"))
-    return bars.crossJoin(F.broadcast(mean)).select(
+    return attach(bars, mean).select(
         "position",
         "stop_id",
         "stop_name",
