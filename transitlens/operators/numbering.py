@@ -4,9 +4,11 @@
 gaps) without moving all rows into one partition, which is what an unpartitioned
 ``row_number()`` window would do:
 
-1. range-partition the rows on the order (one shuffle, sampled bounds), sort each
-   partition, and tag every row with its partition id and its index inside the
-   partition;
+1. range-partition the rows on the order (one shuffle, sampled bounds; without an
+   explicit count adaptive execution merges neighbouring small ranges, which keeps
+   the order), sort each partition, and tag every row with its partition id and
+   its index inside the partition (a partition must hold fewer than 2^33 rows,
+   far beyond any workable partition size);
 2. checkpoint that result (a reliable checkpoint in the shared checkpoint folder);
 3. count the rows of each partition -- a table with one row per partition, whose
    size is bounded by the partition count, so broadcasting it is safe -- and turn
@@ -36,12 +38,6 @@ from transitlens.plans.workspace import ensure_checkpoint_dir
 _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def partition_count(df: DataFrame, partitions: int | None = None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -60,8 +56,11 @@ def number_rows(
     ensure_checkpoint_dir(df.sparkSession)
     keep = [c for c in df.columns if c != tie]
     keys = list(order) + ([F.col(tie).asc()] if tie else [])
-    n = partition_count(df, partitions)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    if partitions:
+        ranged = df.repartitionByRange(int(partitions), *keys)
+    else:
+        ranged = df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     part = F.spark_partition_id()
     local_index = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_INDEX_BITS)
     indexed = ranged.select(*keep, part.alias("_part"), local_index.alias("_index")).checkpoint(eager=True)
