@@ -77,7 +77,7 @@ def test_report_is_one_file_in_line_order(spark):
     csv_files.write_report_text(lines, out)
     (part,) = glob.glob(f"{out}/part-*")
     with open(part, encoding="utf-8") as f:
-        assert f.read().splitlines() == ["a | y: ", "a | z: 2", "b | x: 3"]
+        assert f.read().splitlines() == ["A", "   * y: ", "   * z: 2", "B", "   * x: 3"]
 
 
 def test_bus_frequency_export_is_busiest_first(spark):
