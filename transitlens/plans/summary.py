@@ -179,7 +179,6 @@ def network_report(
         ("accessibility", "Isolated Stops", F.col("isolated_stops")),
         ("accessibility", "Recommendation", F.col("recommendation")),
     ]
-    head_rows = s.select(F.inline(F.array(*[_line(i + 1, *spec) for i, spec in enumerate(head)])))
     first_hub_line = len(head) + 1
 
     hubs = conn_ops.top_hubs(conn, k)
@@ -206,6 +205,7 @@ def network_report(
         ("routes", "Shortest Route", F.col("min_travel")),
         ("routes", "Most Active Bus", most_active),
     ]
+    head_structs = [_line(i + 1, *spec) for i, spec in enumerate(head)]
     tail_structs = [
         F.struct(
             (F.col("n_hubs") + F.lit(first_hub_line + i)).alias("line_no"),
@@ -215,8 +215,8 @@ def network_report(
         )
         for i, (section, label, value) in enumerate(tail)
     ]
-    tail_rows = attach(s, n_hubs).select(F.inline(F.array(*tail_structs)))
-    report = head_rows.unionByName(hub_rows).unionByName(tail_rows)
+    fixed_rows = attach(s, n_hubs).select(F.inline(F.array(*head_structs, *tail_structs)))
+    report = fixed_rows.unionByName(hub_rows)
     return report.select(F.col("line_no").cast("int"), "section", "label", "value")
 
 
