@@ -10,9 +10,11 @@ on the sf0.1 test network).
 
 Parallel hops between the same two stops are reduced to the cheapest first and the
 result is checkpointed once. It stays spread by stop pair rather than by source
-stop, so a hub's many hops do not pile up in one partition. Each round, adaptive
-execution broadcasts a small frontier against the hops, or shuffles both and splits
-the hub's skewed partition when the frontier is large. The state is checkpointed
+stop, so a hub's many hops do not pile up in one partition. Each round counts the
+frontier (a cheap read of the checkpointed state): a frontier below a fixed row
+bound is broadcast, so the hops are read in place without a shuffle; a larger one
+is joined by shuffling both sides, and adaptive execution splits a hub's skewed
+partition. The state is checkpointed
 (reliably, in the shared checkpoint folder) every round to keep the lineage short.
 """
 
@@ -25,6 +27,12 @@ from transitlens.operators import connectivity as conn_ops
 from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
+# Largest frontier (stops improved in the last round, two longs each) that is
+# broadcast to the hops; a larger one is joined by shuffling both sides, with
+# adaptive skew splitting for hub stops.
+BROADCAST_FRONTIER_ROWS = 1_000_000
+
+
 def usable_hops(routes: DataFrame) -> DataFrame:
     """``src, dst, cost``: the cheapest usable hop per ordered stop pair (both ends
     and a travel time present, time at least 0)."""
@@ -56,8 +64,13 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
         F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")
     ).distinct().checkpoint()
     rounds = 0
-    while state.where("fresh").take(1):
+    while True:
         frontier = state.where("fresh").select("node", "d")
+        size = frontier.count()
+        if size == 0:
+            break
+        if size <= BROADCAST_FRONTIER_ROWS:
+            frontier = F.broadcast(frontier)
         cand = (
             frontier.join(hops, frontier["node"] == hops["src"])
             .groupBy(F.col("dst").alias("node"))
