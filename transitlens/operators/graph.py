@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions import classes as C
 from transitlens.operators.connectivity import endpoint_counts
+from transitlens.operators.single_row import attach
 
 
 def stop_attributes(stops: DataFrame) -> DataFrame:
@@ -92,26 +93,18 @@ def graph_edges(routes: DataFrame) -> DataFrame:
 def graph_size(stops: DataFrame, routes: DataFrame) -> DataFrame:
     """One row: ``node_count, edge_count``.
 
-    Node ids and edge pairs are tagged and made distinct in a single aggregation,
-    reading ``routes`` once (endpoints and pairs come from one ``inline``)."""
-    from_id = F.col("from_stop")
-    to_id = F.col("to_stop")
-    items = F.array(
-        F.struct(F.lit(0).alias("kind"), from_id.alias("a"), F.lit(None).cast("long").alias("b")),
-        F.struct(F.lit(0).alias("kind"), to_id.alias("a"), F.lit(None).cast("long").alias("b")),
-        F.struct(
-            F.lit(1).alias("kind"),
-            F.when(to_id.isNotNull(), from_id).alias("a"),
-            F.when(from_id.isNotNull(), to_id).alias("b"),
-        ),
-    )
-    from_routes = routes.select(F.inline(items))
-    from_stops = stops.select(F.lit(0).alias("kind"), F.col("stop_id").alias("a"), F.lit(None).cast("long").alias("b"))
-    distinct = from_routes.unionByName(from_stops).where(F.col("a").isNotNull()).distinct()
-    return distinct.agg(
-        F.count_if(F.col("kind") == 0).alias("node_count"),
-        F.count_if(F.col("kind") == 1).alias("edge_count"),
-    )
+    Route endpoints are taken from the per-stop endpoint counts -- the same
+    aggregation the connectivity table uses, so a plan holding both computes it
+    once -- and united with the stop ids; edges are the distinct non-NULL
+    ordered pairs."""
+    endpoint_ids = endpoint_counts(routes).select("stop_id")
+    node_ids = stops.select("stop_id").where(F.col("stop_id").isNotNull()).unionByName(endpoint_ids).distinct()
+    nodes = node_ids.agg(F.count(F.lit(1)).alias("node_count"))
+    pairs = routes.where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull()).select(
+        "from_stop", "to_stop"
+    ).distinct()
+    edges = pairs.agg(F.count(F.lit(1)).alias("edge_count"))
+    return attach(nodes, edges)
 
 
 def edge_style(routes: DataFrame) -> DataFrame:
