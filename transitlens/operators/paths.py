@@ -10,9 +10,9 @@ on the sf0.1 test network).
 
 Parallel hops between the same two stops are reduced to the cheapest first and the
 result is checkpointed once. It stays spread by stop pair rather than by source
-stop, so a hub's many hops do not pile up in one partition. Each round counts the
-frontier (a cheap read of the checkpointed state): a frontier below a fixed row
-bound is broadcast, so the hops are read in place without a shuffle; a larger one
+stop, so a hub's many hops do not pile up in one partition. The job that
+checkpoints a round also counts the next frontier (an observed metric): a frontier
+below a fixed row bound is broadcast, so the hops are read in place without a shuffle; a larger one
 is joined by shuffling both sides, and adaptive execution splits a hub's skewed
 partition. The state is checkpointed
 (reliably, in the shared checkpoint folder) every round to keep the lineage short.
@@ -20,7 +20,7 @@ partition. The state is checkpointed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from transitlens.operators import connectivity as conn_ops
@@ -49,6 +49,13 @@ def usable_hops(routes: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint_state(state: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the state and, from the same job, count its fresh rows."""
+    seen = Observation()
+    saved = state.observe(seen, F.count_if("fresh").alias("fresh")).checkpoint()
+    return saved, int(seen.get["fresh"])
+
+
 def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
     """``stop_id, min_travel_time`` for every stop reachable from the stops in
     ``sources`` (column ``stop_id``; normally one row), sources included with 0.
@@ -60,15 +67,14 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
     ensure_checkpoint_dir(routes.sparkSession)
     hops = usable_hops(routes).checkpoint()
 
-    state = sources.select(
-        F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")
-    ).distinct().checkpoint()
+    state, size = _checkpoint_state(
+        sources.select(
+            F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")
+        ).distinct()
+    )
     rounds = 0
-    while True:
+    while size > 0:
         frontier = state.where("fresh").select("node", "d")
-        size = frontier.count()
-        if size == 0:
-            break
         if size <= BROADCAST_FRONTIER_ROWS:
             frontier = F.broadcast(frontier)
         cand = (
@@ -78,9 +84,10 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
         )
         merged = state.select("node", "d").join(cand, "node", "full")
         improved = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
-        state = merged.select("node", F.least("d", "nd").alias("d"), improved.alias("fresh")).checkpoint()
+        next_state = merged.select("node", F.least("d", "nd").alias("d"), improved.alias("fresh"))
+        state, size = _checkpoint_state(next_state)
         rounds += 1
-        if max_rounds is not None and rounds >= max_rounds and state.where("fresh").take(1):
+        if max_rounds is not None and rounds >= max_rounds and size > 0:
             raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
     return state.select(F.col("node").alias("stop_id"), F.col("d").alias("min_travel_time"))
 
