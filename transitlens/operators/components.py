@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.operators.graph import node_table
+from transitlens.operators.graph import node_ids
 from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
@@ -86,7 +86,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def stop_components(stops: DataFrame, routes: DataFrame) -> DataFrame:
     """``stop_id, component_id, component_size`` for every graph node; a node
     without routes is its own part of size 1."""
-    nodes = node_table(stops, routes).select(F.col("stop_id").alias("node"))
+    nodes = node_ids(stops, routes).select(F.col("stop_id").alias("node"))
     links = routes.select(F.col("from_stop").alias("a"), F.col("to_stop").alias("b"))
     parts = connected_components(nodes, links)
     return parts.select(

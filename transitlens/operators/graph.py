@@ -90,6 +90,13 @@ def graph_edges(routes: DataFrame) -> DataFrame:
     )
 
 
+def node_ids(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """``stop_id``: every graph node once -- the non-NULL stop ids united with the
+    route endpoints (taken from the per-stop endpoint counts)."""
+    endpoint_ids = endpoint_counts(routes).select("stop_id")
+    return stops.select("stop_id").where(F.col("stop_id").isNotNull()).unionByName(endpoint_ids).distinct()
+
+
 def graph_size(stops: DataFrame, routes: DataFrame) -> DataFrame:
     """One row: ``node_count, edge_count``.
 
@@ -97,9 +104,7 @@ def graph_size(stops: DataFrame, routes: DataFrame) -> DataFrame:
     aggregation the connectivity table uses, so a plan holding both computes it
     once -- and united with the stop ids; edges are the distinct non-NULL
     ordered pairs."""
-    endpoint_ids = endpoint_counts(routes).select("stop_id")
-    node_ids = stops.select("stop_id").where(F.col("stop_id").isNotNull()).unionByName(endpoint_ids).distinct()
-    nodes = node_ids.agg(F.count(F.lit(1)).alias("node_count"))
+    nodes = node_ids(stops, routes).agg(F.count(F.lit(1)).alias("node_count"))
     pairs = routes.where(F.col("from_stop").isNotNull() & F.col("to_stop").isNotNull()).select(
         "from_stop", "to_stop"
     ).distinct()
