@@ -68,14 +68,17 @@ def accessibility(total) -> Column:
 
 
 def accessibility_color(total) -> Column:
+    """Chart colour of the accessibility class of a total."""
     return _by_class(total, HIGH_COLOR, MEDIUM_COLOR, LOW_COLOR, ISOLATED_COLOR)
 
 
 def accessibility_severity(total) -> Column:
+    """Severity word of the accessibility class of a total."""
     return _by_class(total, HIGH_SEVERITY, MEDIUM_SEVERITY, LOW_SEVERITY, ISOLATED_SEVERITY)
 
 
 def node_size(total) -> Column:
+    """Map node size: total connections x 150 + 300."""
     return (_col(total) * NODE_SIZE_PER_CONNECTION + NODE_SIZE_BASE).cast("int")
 
 
@@ -94,10 +97,12 @@ def time_band(travel_time) -> Column:
 
 
 def edge_color(travel_time) -> Column:
+    """Map edge colour of a travel time's band."""
     return _by_band(travel_time, LONG_EDGE[0], MEDIUM_EDGE[0], SHORT_EDGE[0])
 
 
 def edge_width(travel_time) -> Column:
+    """Map edge width of a travel time's band."""
     return _by_band(travel_time, LONG_EDGE[1], MEDIUM_EDGE[1], SHORT_EDGE[1]).cast("double")
 
 
@@ -145,6 +150,7 @@ def hub_label(stop_name, stop_id, total, outgoing, incoming) -> Column:
 
 
 def coverage_recommendation(isolated_count) -> Column:
+    """Network advice from the number of isolated stops (NULL stays NULL)."""
     c = _col(isolated_count)
     return F.when(c.isNull(), F.lit(None).cast("string")).when(c == 0, F.lit(WELL_CONNECTED)).otherwise(
         F.lit(ADD_ROUTES)

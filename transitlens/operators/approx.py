@@ -38,8 +38,10 @@ def approx_quantiles(df: DataFrame, column: str, quantiles=QUANTILES) -> DataFra
 
 
 def approx_degree_quantiles(conn: DataFrame) -> DataFrame:
+    """Approximate quantiles of total connections over the stops rows of ``conn``."""
     return approx_quantiles(conn, "total_connections")
 
 
 def approx_travel_time_quantiles(routes: DataFrame) -> DataFrame:
+    """Approximate quantiles of the non-NULL travel times of ``routes``."""
     return approx_quantiles(routes, "travel_time")

@@ -81,6 +81,7 @@ def stop_connectivity(stops: DataFrame, routes: DataFrame, *, carry: tuple[str,
 
 
 def stops_with_outgoing(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every stops row with the number of route rows leaving it (0 when none)."""
     counts = routes.where(F.col("from_stop").isNotNull()).groupBy(F.col("from_stop").alias("stop_id")).agg(
         F.count(F.lit(1)).alias("outgoing")
     )
@@ -90,6 +91,7 @@ def stops_with_outgoing(stops: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def stops_with_incoming(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every stops row with the number of route rows reaching it (0 when none)."""
     counts = routes.where(F.col("to_stop").isNotNull()).groupBy(F.col("to_stop").alias("stop_id")).agg(
         F.count(F.lit(1)).alias("incoming")
     )
@@ -99,10 +101,12 @@ def stops_with_incoming(stops: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def stop_labels(stops: DataFrame) -> DataFrame:
+    """Stop id to name lookup, rows exactly as stored."""
     return stops.select("stop_id", "stop_name")
 
 
 def classify_accessibility(conn: DataFrame) -> DataFrame:
+    """``conn`` with its ``accessibility`` class."""
     return conn.withColumn("accessibility", C.accessibility("total_connections"))
 
 
@@ -111,18 +115,22 @@ def _class_rows(conn: DataFrame, condition: Column) -> DataFrame:
 
 
 def isolated_stops(conn: DataFrame) -> DataFrame:
+    """Rows of ``conn`` with at most 2 connections."""
     return _class_rows(conn, F.col("total_connections") <= C.ISOLATED_MAX)
 
 
 def low_access_stops(conn: DataFrame) -> DataFrame:
+    """Rows of ``conn`` with exactly 3 connections."""
     return _class_rows(conn, F.col("total_connections") == C.LOW_TOTAL)
 
 
 def medium_access_stops(conn: DataFrame) -> DataFrame:
+    """Rows of ``conn`` with 4 or 5 connections."""
     return _class_rows(conn, F.col("total_connections").between(C.LOW_TOTAL + 1, C.MEDIUM_MAX))
 
 
 def high_access_stops(conn: DataFrame) -> DataFrame:
+    """Rows of ``conn`` with 6 or more connections."""
     return _class_rows(conn, F.col("total_connections") >= C.HIGH_MIN)
 
 
@@ -137,6 +145,7 @@ def degree_aggregates() -> list[Column]:
 
 
 def class_count_aggregates() -> list[Column]:
+    """Aggregate expressions counting the rows of each accessibility class."""
     t = F.col("total_connections")
     return [
         F.count_if(t >= C.HIGH_MIN).alias("high_stops"),
@@ -159,6 +168,7 @@ def accessibility_summary(conn: DataFrame) -> DataFrame:
 
 
 def coverage_recommendation(conn: DataFrame) -> DataFrame:
+    """One row: isolated stops rows and the matching network advice."""
     isolated = F.count_if(F.col("total_connections") <= C.ISOLATED_MAX)
     return conn.agg(isolated.alias("isolated_stops")).select(
         "isolated_stops", C.coverage_recommendation("isolated_stops").alias("recommendation")

@@ -62,6 +62,7 @@ def node_table(stops: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def graph_vertices(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per graph node with the attributes of its chosen stops row."""
     return node_table(stops, routes).select("stop_id", "stop_name", "latitude", "longitude")
 
 
@@ -77,6 +78,7 @@ def vertex_degrees(stops: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def node_sizes(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Degree and drawing size of every graph node."""
     return vertex_degrees(stops, routes).withColumn("node_size", C.node_size("total_connections"))
 
 
@@ -113,6 +115,7 @@ def graph_size(stops: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def edge_style(routes: DataFrame) -> DataFrame:
+    """Travel time, colour and width of every graph edge."""
     edges = graph_edges(routes)
     return edges.select(
         "from_stop",
@@ -124,6 +127,7 @@ def edge_style(routes: DataFrame) -> DataFrame:
 
 
 def map_edges(routes: DataFrame) -> DataFrame:
+    """Edge layer of the network map: every graph edge with band, colour and width."""
     edges = graph_edges(routes)
     return edges.select(
         "from_stop",
@@ -137,6 +141,7 @@ def map_edges(routes: DataFrame) -> DataFrame:
 
 
 def map_nodes(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Node layer of the network map: position, degree, class, size and colour."""
     nodes = node_table(stops, routes)
     return nodes.select(
         "stop_id",

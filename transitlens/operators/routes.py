@@ -18,6 +18,7 @@ from transitlens.operators.numbering import number_rows, top_k
 
 
 def travel_aggregates() -> list[Column]:
+    """Aggregate expressions for the mean and extremes of ``travel_time``."""
     t = F.col("travel_time")
     return [F.avg(t).alias("avg_travel"), F.max(t).alias("max_travel"), F.min(t).alias("min_travel")]
 
@@ -65,6 +66,7 @@ def route_totals_from_partials(per_bus: DataFrame) -> DataFrame:
 
 
 def bus_order() -> list[Column]:
+    """Busiest first; ties by bus number, NULL last."""
     return [F.desc("route_count"), F.asc_nulls_last("bus_number")]
 
 
@@ -75,14 +77,17 @@ def bus_frequency_ranking(routes: DataFrame) -> DataFrame:
 
 
 def most_active_bus(routes: DataFrame) -> DataFrame:
+    """The bus number with the most route rows (no row for no routes)."""
     return top_k(bus_frequency(routes), bus_order(), 1, rank=None)
 
 
 def busiest_buses(routes: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` bus numbers with the most route rows, ranked 1..k."""
     return top_k(bus_frequency(routes), bus_order(), k, rank="rank")
 
 
 def classify_travel_time(routes: DataFrame) -> DataFrame:
+    """``route_id, travel_time, time_band`` for every route row."""
     return routes.select("route_id", "travel_time", C.time_band("travel_time").alias("time_band"))
 
 
@@ -117,6 +122,7 @@ def with_stop_names(routes: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def routes_with_stop_names(routes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every route row with the names of its endpoints (NULL when unknown)."""
     out = with_stop_names(routes, stop_names(stops))
     return out.select(
         "route_id", "from_stop", "to_stop", "bus_number", "travel_time", "from_name", "to_name"

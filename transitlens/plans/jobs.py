@@ -114,5 +114,7 @@ def ingest_stop_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
 
 
 def ingest_route_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse exported routes files given as raw lines; write ``routes/`` and
+    ``quarantine/`` under ``out_dir``; return the accepted rows."""
     return _ingest(spark, lines, raw_lines.ROUTE_RULES, out_dir, "routes")
 

@@ -31,12 +31,14 @@ def density(total_routes: Column, total_stops: Column) -> Column:
 
 
 def network_counts(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row: stops rows and route rows."""
     a = stops.agg(F.count(F.lit(1)).alias("total_stops"))
     b = routes.agg(F.count(F.lit(1)).alias("total_routes"))
     return attach(a, b)
 
 
 def network_density(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row: route rows as a percentage of all ordered stop pairs."""
     counts = network_counts(stops, routes)
     return counts.select(density(F.col("total_routes"), F.col("total_stops")).alias("density_pct"))
 

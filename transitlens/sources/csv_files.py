@@ -46,6 +46,7 @@ _READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, infer: bool = False) -> DataFrame:
+    """Read CSV with the shared dialect, against ``schema`` or by inference."""
     reader = spark.read.options(**_READ_OPTIONS)
     if infer or schema is None:
         reader = reader.option("inferSchema", "true")
@@ -55,10 +56,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, infer:
 
 
 def read_stops_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read stops CSV files (declared schema unless ``infer``)."""
     return read_csv(spark, path, schemas.STOPS, infer)
 
 
 def read_routes_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read routes CSV files (declared schema unless ``infer``)."""
     return read_csv(spark, path, schemas.ROUTES, infer)
 
 
@@ -72,10 +75,12 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
 
 
 def write_stops_csv(stops: DataFrame, path: str) -> None:
+    """Write stops as CSV with a header, replacing earlier output."""
     write_csv(stops.select(*schemas.STOP_COLUMNS), path)
 
 
 def write_routes_csv(routes: DataFrame, path: str) -> None:
+    """Write routes as CSV with a header, replacing earlier output."""
     write_csv(routes.select(*schemas.ROUTE_COLUMNS), path)
 
 

@@ -157,16 +157,20 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
 
 
 def accepted_rows(parsed: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFrame:
+    """The typed rows of accepted lines."""
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *[r.name for r in rules])
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
+    """Rejected lines with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def parse_stop_lines(lines: DataFrame) -> DataFrame:
+    """Parse exported stops files given as raw lines."""
     return parse_file_lines(lines, STOP_RULES)
 
 
 def parse_route_lines(lines: DataFrame) -> DataFrame:
+    """Parse exported routes files given as raw lines."""
     return parse_file_lines(lines, ROUTE_RULES)

@@ -13,10 +13,12 @@ from transitlens.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read table ``name`` from ``data_dir``, with ``schema`` when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -24,22 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def read_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops table."""
     return read_table(spark, data_dir, "stops", schemas.STOPS)
 
 
 def read_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes table."""
     return read_table(spark, data_dir, "routes", schemas.ROUTES)
 
 
 def read_route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route batch rows."""
     return read_table(spark, data_dir, "route_batches", schemas.ROUTE_BATCHES)
 
 
 def read_stop_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of exported stops files."""
     return read_table(spark, data_dir, "stop_file_lines", schemas.FILE_LINES)
 
 
 def read_route_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines of exported routes files."""
     return read_table(spark, data_dir, "route_file_lines", schemas.FILE_LINES)
 
 
