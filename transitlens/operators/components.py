@@ -64,11 +64,13 @@ def component_edges(links: DataFrame, *, max_rounds: int = 200) -> DataFrame:
     """``u, v``: each non-smallest node ``v`` of a part linked to the part's
     smallest node ``u``. ``links`` has columns ``a, b`` (direction ignored)."""
     ensure_checkpoint_dir(links.sparkSession)
-    edges = _canonical_edges(links).checkpoint()
+    edges = _canonical_edges(links)
     for _ in range(max_rounds):
+        # A round leaves a star forest unchanged, so the first round runs before
+        # any check: raw route links are almost never stars already.
+        edges = small_star(large_star(edges)).checkpoint()
         if _is_star_forest(edges):
             return edges
-        edges = small_star(large_star(edges)).checkpoint()
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
