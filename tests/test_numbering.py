@@ -71,3 +71,11 @@ def test_top_k_is_a_prefix_of_the_ranking(spark):
     ranked = number_rows(df, order).where(F.col("position") <= 7).orderBy("position").collect()
     assert [(r.k, r.v) for r in best] == [(r.k, r.v) for r in ranked]
     assert [r.rank for r in best] == list(range(1, 8))
+
+
+def test_empty_input_numbers_nothing(spark):
+    empty = spark.createDataFrame([], "k int, v long")
+    assert number_rows(empty, [F.asc("k")]).count() == 0
+    assert assign_route_ids(
+        spark.createDataFrame([], "batch_no int, seq long, from_stop long, to_stop long, bus_number int, travel_time int")
+    ).count() == 0
