@@ -86,3 +86,11 @@ DUPLICATE_BATCH_ROWS = """
 SELECT batch_no, seq, COUNT(*) AS copies, MIN(received_at) AS first_received, MAX(received_at) AS last_received
 FROM route_batches GROUP BY batch_no, seq HAVING COUNT(*) >= 2
 """
+
+SHARED_CORRIDORS = """
+SELECT LEAST(from_stop, to_stop) AS stop_a, GREATEST(from_stop, to_stop) AS stop_b,
+       COUNT(DISTINCT bus_number) AS bus_count, COUNT(*) AS route_count
+FROM routes
+WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL AND from_stop <> to_stop AND bus_number IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(DISTINCT bus_number) >= 2
+"""

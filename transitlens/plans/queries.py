@@ -354,6 +354,11 @@ def one_way_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.one_way_links(tables.read_routes(spark, data_dir))
 
 
+def shared_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered stop pairs served by two or more bus lines, where riders can switch lines."""
+    return quality_ops.shared_corridors(tables.read_routes(spark, data_dir))
+
+
 def isolated_stop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route rows touching a stop id with at most 2 connections."""
     stops, routes = _network(spark, data_dir)
