@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from transitlens.operators import quality
+import datetime as dt
+
+from transitlens.operators import graph, quality
 from transitlens.sources import schemas
 
 
@@ -30,3 +32,39 @@ def test_travel_time_outliers(spark):
     )
     got = {r.route_id: r.issue for r in quality.travel_time_outliers(routes).collect()}
     assert got == {2: "missing", 3: "not positive", 4: "not positive", 5: "too long"}
+
+
+def test_late_batch_rows_with_copies_and_a_gap(spark):
+    # Arrival times made up for the test: batch 2 starts at minute 10; a batch-1
+    # row arrives at minute 12 (late, delivered twice); batch 4 has no batch 5.
+    def t(minute):
+        return dt.datetime(2026, 1, 5, 8, minute)
+
+    rows = [
+        (1, 1, 1, 2, 5, 10, t(1)),
+        (1, 2, 2, 3, 5, 10, t(12)),
+        (1, 2, 2, 3, 5, 10, t(12)),
+        (2, 1, 3, 4, 5, 10, t(10)),
+        (4, 1, 5, 6, 5, 10, t(59)),
+    ]
+    batches = spark.createDataFrame(rows, schemas.ROUTE_BATCHES)
+    got = [(r.batch_no, r.seq) for r in quality.late_batch_rows(batches).collect()]
+    assert got == [(1, 2)]
+
+
+def test_node_attributes_pick_the_first_name_then_coordinates(spark):
+    # Stops made up for the test: one id with several versions, one with only NULL names.
+    stops = spark.createDataFrame(
+        [
+            (1, None, 1.0, 1.0),
+            (1, "Beta", 5.0, 5.0),
+            (1, "Alpha", None, 2.0),
+            (1, "Alpha", 3.0, None),
+            (2, None, None, 9.0),
+            (2, None, 4.0, 8.0),
+        ],
+        schemas.STOPS,
+    )
+    routes = spark.createDataFrame([(1, 1, 3, 7, 10)], schemas.ROUTES)
+    got = {r.stop_id: (r.stop_name, r.latitude, r.longitude) for r in graph.graph_vertices(stops, routes).collect()}
+    assert got == {1: ("Alpha", 3.0, None), 2: (None, 4.0, 8.0), 3: (None, None, None)}
