@@ -473,24 +473,28 @@ def routes_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_route_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land route batch rows through a checkpointed stream; returns the landed table."""
-    return route_stream.land_route_batches(spark, data_dir, run_dir(spark, "streaming_route_ingest"))
+    return route_stream.land_route_batches(
+        spark, data_dir, run_dir(spark, "streaming_route_ingest"), file_glob=route_stream.ROUTE_BATCH_FILES
+    )
 
 
 def streaming_stop_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop connectivity kept by a stream over route batch rows."""
     stops = tables.read_stops(spark, data_dir)
     return route_stream.running_stop_connectivity(
-        spark, data_dir, stops, run_dir(spark, "streaming_stop_connectivity")
+        spark, data_dir, stops, run_dir(spark, "streaming_stop_connectivity"), file_glob=route_stream.ROUTE_BATCH_FILES
     )
 
 
 def streaming_bus_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route rows per bus kept by a stream over route batch rows."""
-    return route_stream.running_bus_frequency(spark, data_dir, run_dir(spark, "streaming_bus_frequency"))
+    return route_stream.running_bus_frequency(
+        spark, data_dir, run_dir(spark, "streaming_bus_frequency"), file_glob=route_stream.ROUTE_BATCH_FILES
+    )
 
 
 def streaming_travel_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel-time statistics kept by a stream over route batch rows."""
     return route_stream.running_travel_time_stats(
-        spark, data_dir, run_dir(spark, "streaming_travel_time_stats")
+        spark, data_dir, run_dir(spark, "streaming_travel_time_stats"), file_glob=route_stream.ROUTE_BATCH_FILES
     )
