@@ -68,3 +68,22 @@ def test_node_attributes_pick_the_first_name_then_coordinates(spark):
     routes = spark.createDataFrame([(1, 1, 3, 7, 10)], schemas.ROUTES)
     got = {r.stop_id: (r.stop_name, r.latitude, r.longitude) for r in graph.graph_vertices(stops, routes).collect()}
     assert got == {1: ("Alpha", 3.0, None), 2: (None, 4.0, 8.0), 3: (None, None, None)}
+
+
+def test_shared_corridors(spark):
+    # Routes made up for the test: pair 1-2 served by buses 5 and 6 (both
+    # directions), pair 2-3 only by bus 5 plus a NULL bus, a self-loop on 4.
+    routes = spark.createDataFrame(
+        [
+            (1, 1, 2, 5, 10),
+            (2, 2, 1, 6, 10),
+            (3, 1, 2, 5, 11),
+            (4, 2, 3, 5, 7),
+            (5, 3, 2, None, 7),
+            (6, 4, 4, 8, 1),
+            (7, 4, 4, 9, 1),
+        ],
+        schemas.ROUTES,
+    )
+    got = [tuple(r) for r in quality.shared_corridors(routes).collect()]
+    assert got == [(1, 2, 2, 3)]
