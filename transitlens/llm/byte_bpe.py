@@ -37,10 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = r"\t-\r \x85\xa0  -     　"
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
-#: Stretches whose ids a task keeps; about 120 MB.
-KEPT_STRETCHES = 600_000
+#: Stretches whose ids a task keeps; about 200 MB.
+KEPT_STRETCHES = 1_000_000
 #: Leaves of all segment trees that are merged in step.
-_TREE_LEAVES = 1 << 18
+_TREE_LEAVES = 1 << 14
 #: Characters of text whose new stretches are merged together.
 _BLOCK_CHARS = 1 << 21
 _NO_PAIR = np.int64(1) << 62
@@ -59,10 +59,6 @@ def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield block
 
 
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class BytePairVocabulary:
     """Tokens by rank, and the ranks that neighbouring tokens merge into."""
 
@@ -70,6 +66,7 @@ class BytePairVocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self._packed = {token: struct.pack("<I", rank) for token, rank in self.ranks.items()}
         pairs = {}
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
@@ -89,8 +86,8 @@ class BytePairVocabulary:
         found = (self._pair_keys[at] == keys) & (left >= 0) & (right >= 0)
         return np.where(found, self._pair_ranks[at], _NO_PAIR)
 
-    def _merge_in_step(self, pieces: list[bytes], levels: int) -> list[list[int]]:
-        """Ids of ``pieces``, each of at most ``2 ** levels`` bytes."""
+    def _merge_in_step(self, pieces: list[bytes], levels: int) -> list[bytes]:
+        """Packed ids of ``pieces``, each of at most ``2 ** levels`` bytes."""
         width, count = 1 << levels, len(pieces)
         column = np.arange(count)
         lengths = np.array([len(p) for p in pieces])
@@ -134,36 +131,42 @@ class BytePairVocabulary:
                 tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
             live = live[tree[live, 1] != _NO_PAIR]
         kept = token >= 0
-        ids = token[kept].tolist()
-        ends = np.cumsum(kept.sum(1)).tolist()
+        ids = token[kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(kept.sum(1))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of each distinct piece, a piece being one match of the split pattern."""
-        ids: dict[str, list[int]] = {}
-        by_levels: dict[int, list[tuple[str, bytes]]] = {}
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids of each distinct piece, a piece being one match of the split pattern."""
+        ids: dict[str, bytes] = {}
+        by_length: dict[int, list[str]] = {}
         for piece in set(pieces):
             raw = piece.encode()
-            whole = self.ranks.get(raw)
+            whole = self._packed.get(raw)
             if whole is not None:
-                ids[piece] = [whole]
+                ids[piece] = whole
             else:
-                by_levels.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
+                by_length.setdefault(len(raw), []).append(piece)
+        by_levels: dict[int, list[str]] = {}
+        for length, group in by_length.items():
+            by_levels.setdefault((length - 1).bit_length(), []).extend(group)
         for levels, group in by_levels.items():
             step = max(1, _TREE_LEAVES >> levels)
             for at in range(0, len(group), step):
                 part = group[at: at + step]
-                ids.update(zip([p for p, _ in part], self._merge_in_step([raw for _, raw in part], levels)))
+                ids.update(zip(part, self._merge_in_step([p.encode() for p in part], levels)))
         return ids
 
     def _learn(self, stretches: set[str]) -> None:
         """Keep the ids of all ``stretches``, forgetting others if there are too many."""
-        if len(self._kept) + len(stretches.difference(self._kept)) > KEPT_STRETCHES:
-            self._kept.clear()
-        split = {s: self._pieces.findall(s) for s in stretches.difference(self._kept)}
-        ids = self.encode_pieces(p for pieces in split.values() for p in pieces)
-        for stretch, pieces in split.items():
-            self._kept[stretch] = _pack(ids[pieces[0]] if len(pieces) == 1 else [i for p in pieces for i in ids[p]])
+        new = stretches.difference(self._kept)
+        if len(self._kept) + len(new) > KEPT_STRETCHES:
+            self._kept = {s: self._kept[s] for s in stretches.intersection(self._kept)}
+        split = {s: self._pieces.findall(s) for s in new}
+        pieces = {p for found in split.values() for p in found}
+        ids = self.encode_pieces(pieces.difference(self._kept))
+        ids.update((p, self._kept[p]) for p in pieces.intersection(self._kept))
+        for stretch, found in split.items():
+            self._kept[stretch] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
