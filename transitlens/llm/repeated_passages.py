@@ -7,9 +7,9 @@ All windows of a corpus are as many as its words, far too many to group. Each wi
 therefore assigned the least hash among its shorter runs of words, its anchor. Equal windows
 have equal anchors, and neighbouring windows mostly share one, so there are about 16 times
 fewer anchors than windows. Only windows whose anchor occurs in several documents can repeat;
-their hashes are grouped to find the first document of each. A window in a third of all
-documents is one row per task in that grouping, and joining the first documents back to the
-windows is left to Spark, which splits such a window's rows between tasks.
+their hashes are grouped to find the first document of each. Where very many documents share
+an anchor, its windows are first reduced to one row per task, and the first documents are
+joined back to them, a join that Spark splits between tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.words import Words, run_hashes, word_blocks
@@ -28,6 +28,8 @@ from transitlens.plans.workspace import ensure_checkpoint_dir
 #: Words of a window, and of the runs in it that can be its anchor.
 WINDOW = 50
 ANCHOR = 20
+#: An anchor in more than one of so many documents has its windows spread over all tasks.
+COMMON = 1000
 
 
 def _least_of_next(values: np.ndarray, width: int) -> np.ndarray:
@@ -118,6 +120,30 @@ def _cut(window: int):
     return cut
 
 
+def _windows(runs: DataFrame) -> DataFrame:
+    """One row for each window of each run."""
+    return runs.select("anchor", "doc_id", "start", F.posexplode("windows").alias("offset", "window")).select(
+        "anchor", "window", "doc_id", (F.col("start") + F.col("offset")).alias("start")
+    )
+
+
+def _repeated_in_place(runs: DataFrame) -> DataFrame:
+    """``doc_id, start`` of the windows that an earlier document has.
+
+    All runs of an anchor are in one task after the join that selects them, so finding the
+    first document of each window moves no rows.
+    """
+    first = F.min("doc_id").over(Window.partitionBy("anchor", "window"))
+    return _windows(runs).withColumn("first", first).where("doc_id > first").select("doc_id", "start")
+
+
+def _repeated_by_window(runs: DataFrame) -> DataFrame:
+    """The same for anchors that are too common for one task: their windows are spread out."""
+    windows = _windows(runs).checkpoint()
+    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first")).checkpoint()
+    return windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "start")
+
+
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
     """Add ``cut``, a struct of ``n_words, n_removed, kept``, to every row."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -125,18 +151,15 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     shared = (
         texts.mapInArrow(_anchors(window, anchor), "anchor long, doc_id long")
-        .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("anchor").checkpoint()
+        .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("texts"))
+        .where("first < last").select("anchor", "texts").checkpoint()
     )
     runs = texts.mapInArrow(_runs(window, anchor), "anchor long, doc_id long, start int, windows array<int>")
-    windows = runs.join(shared, "anchor").select(
-        "anchor", "doc_id", "start", F.posexplode("windows").alias("offset", "window")
-    ).select("anchor", "window", "doc_id", (F.col("start") + F.col("offset")).alias("start")).checkpoint()
-    first = (
-        windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("anchor", "window", "first").checkpoint()
+    # One in COMMON documents has a few dozen anchors, so there are a few dozen times COMMON at most.
+    common = F.broadcast(shared.where(F.col("texts") > docs.count() / COMMON).select("anchor"))
+    repeated = _repeated_in_place(runs.join(common, "anchor", "left_anti").join(shared, "anchor")).union(
+        _repeated_by_window(runs.join(common, "anchor"))
     )
-    repeated = windows.join(first, ["anchor", "window"]).where("doc_id > first")
     covered = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     starts = covered.select(F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"))
     joined = docs.join(starts, F.col("doc_id") == F.col("_id"), "left")
