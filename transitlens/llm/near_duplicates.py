@@ -6,13 +6,14 @@ all samples together are folded into an odd sketch: a bitmap in which each sampl
 bit. The bits in which two sketches differ tell how many samples do, most precisely where
 the similarity is high (Mitzenmacher, Pagh and Pham, "Efficient Estimation for High
 Similarities using Odd Sketches"), so candidates that are clearly apart are set aside after
-comparing 32 bytes. The rest are compared on their full sets.
+comparing 128 bytes. The rest are compared on their full sets.
 
 Large groups need no pair for every two members:
 
 1. Documents with the same set form a class at once, and only its smallest id goes on.
-2. In each bucket, all members are compared with the one that has the smallest id. That
-   joins nearly all of a group of copies into one component.
+2. In each bucket, all members are compared with the one that shares most buckets with
+   others. In a group of copies that is their original or close to it, so nearly all of the
+   group is joined into one component.
 3. Where a bucket still holds several components, the members outside its largest one are
    compared with all members of other components. Every pair in a bucket has then been
    compared or lies in one component, so no link between components is missed.
@@ -32,17 +33,16 @@ from transitlens.llm.words import Words, distinct, mix, run_hashes, word_blocks
 from transitlens.operators.components import component_edges
 from transitlens.plans.workspace import ensure_checkpoint_dir
 
-#: Bands and samples in each. Two sets with similarity 0.8 share a band but in 2 of a
-#: million cases, with 0.85 in 1 of 100 million.
-BANDS, BAND_SAMPLES = 25, 4
-#: 64-bit words of an odd sketch.
-SKETCH_WORDS = 4
+#: Bands and samples in each. Two sets with similarity 0.85 share no band in 3 of a million
+#: cases, with 0.8 in 6 of 10,000; a third document mostly links such a pair all the same.
+BANDS, BAND_SAMPLES = 40, 8
+#: Samples that go into an odd sketch, those of the bands among them, and its 64-bit words.
+SKETCH_SAMPLES, SKETCH_WORDS = 480, 16
 #: A pair is compared in full if its estimated similarity is less than this below the
-#: threshold, about five standard errors.
-MARGIN = 0.2
+#: threshold, about four standard errors.
+MARGIN = 0.065
 
-_SAMPLES = BANDS * BAND_SAMPLES
-_FACTORS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingles(block: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,18 +65,19 @@ def _signatures(size: int):
         count = np.bincount(row, minlength=len(block.rows))
         some = np.flatnonzero(count)
         first = np.searchsorted(row, some)
-        digests, samples = np.zeros((2, len(count)), np.uint64), np.zeros((len(count), _SAMPLES), np.uint64)
+        digests, samples = np.zeros((2, len(count)), np.uint64), np.zeros((len(count), SKETCH_SAMPLES), np.uint64)
         if len(some):
             digests[0, some] = np.add.reduceat(terms, first)
             digests[1, some] = np.add.reduceat(mix(terms), first)
             for i, factor in enumerate(_FACTORS):
                 samples[some, i] = np.minimum.reduceat(terms * factor, first)
-        keys = mix(samples + np.arange(_SAMPLES, dtype=np.uint64))
-        bands = mix(keys.reshape(-1, BANDS, BAND_SAMPLES).cumsum(2, dtype=np.uint64)[:, :, -1])
+        keys = mix(samples + np.arange(SKETCH_SAMPLES, dtype=np.uint64))
+        bands = mix(keys[:, : BANDS * BAND_SAMPLES].reshape(-1, BANDS, BAND_SAMPLES).sum(2, dtype=np.uint64))
         sketch = np.zeros((len(count), SKETCH_WORDS), np.uint64)
         bit = keys % np.uint64(64 * SKETCH_WORDS)
-        for i in range(_SAMPLES):
-            sketch[np.arange(len(count)), (bit[:, i] // 64).astype(int)] ^= np.uint64(1) << (bit[:, i] % np.uint64(64))
+        word, flag = (bit // np.uint64(64)).astype(int), np.uint64(1) << (bit % np.uint64(64))
+        for i in range(SKETCH_SAMPLES):
+            sketch[np.arange(len(count)), word[:, i]] ^= flag[:, i]
         return count, *digests, bands, sketch
 
     def lists(values: np.ndarray) -> pa.Array:
@@ -99,7 +100,7 @@ def _signatures(size: int):
 def _may_link(one: Column, other: Column, similarity: float) -> Column:
     """Whether two odd sketches differ in few enough bits."""
     bits = 64 * SKETCH_WORDS
-    apart = 2 * _SAMPLES * (1 - similarity + MARGIN)
+    apart = 2 * SKETCH_SAMPLES * (1 - similarity + MARGIN)
     most = bits / 2 * (1 - math.exp(-2 * apart / bits))
     return sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_WORDS)) <= most
 
@@ -164,9 +165,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     ).checkpoint()
     sketches = classes.select("id", "sketch")
-    buckets = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = buckets.join(shared.drop("members").checkpoint(), "bucket").select("bucket", "a", F.col("id").alias("b")).checkpoint()
+    buckets = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
+    members = buckets.join(shared, "bucket").checkpoint()
+    company = members.groupBy("id").agg(F.sum("members").alias("company"))
+    centres = members.join(company, "id").groupBy("bucket").agg(
+        F.max(F.struct("company", (-F.col("id")).alias("less"))).alias("most")
+    ).select("bucket", (-F.col("most.less")).alias("centre")).checkpoint()
+    stars = members.join(centres, "bucket").where("id != centre").select(
+        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")
+    ).distinct()
 
     def near(pairs: DataFrame) -> DataFrame:
         one = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
@@ -174,11 +182,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         with_sketches = pairs.join(one, "a").join(other, "b")
         return with_sketches.where(_may_link(F.col("sketch_a"), F.col("sketch_b"), percent / 100)).select("a", "b")
 
-    links = _confirm(docs, near(members.where("a != b").select("a", "b").distinct()).checkpoint(), size, percent)
+    links = _confirm(docs, near(stars).checkpoint(), size, percent)
 
     # What is left: buckets whose members lie in several components.
     labels = component_edges(links).select(F.col("v").alias("b"), F.col("u").alias("component"))
-    placed = members.join(labels, "b", "left").select("bucket", F.col("b").alias("id"), F.coalesce("component", "b").alias("component"))
+    placed = members.join(labels.withColumnRenamed("b", "id"), "id", "left").select(
+        "bucket", "band", "id", F.coalesce("component", "id").alias("component")
+    )
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("rows"))
     in_bucket = Window.partitionBy("bucket")
     split = (
@@ -187,14 +197,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("bucket", "component", (F.col("component") != F.col("largest")).alias("outside"))
         .checkpoint()
     )
-    open_members = placed.join(split, ["bucket", "component"]).join(sketches, "id").checkpoint()
+    open_members = placed.join(split, ["bucket", "component"]).join(classes.select("id", "bands", "sketch"), "id").checkpoint()
     one, other = open_members.where("outside").alias("one"), open_members.alias("other")
+    same = F.zip_with("one.bands", "other.bands", lambda x, y: x == y)
+    first_shared = F.array_position(same, F.lit(True)) - 1
     crossing = one.join(
         other,
         (F.col("one.bucket") == F.col("other.bucket"))
         & (F.col("one.component") != F.col("other.component"))
         & (~F.col("other.outside") | (F.col("one.id") < F.col("other.id")))
-        & _may_link(F.col("one.sketch"), F.col("other.sketch"), percent / 100),
+        & _may_link(F.col("one.sketch"), F.col("other.sketch"), percent / 100)
+        & (F.col("one.band") == first_shared),  # else the pair would come from every shared bucket
     )
     rest = crossing.select(
         F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")
