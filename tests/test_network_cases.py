@@ -1,7 +1,6 @@
 """Golden values on a small sample network and on an edge-case network built here.
 
-The sample network has 20 stops and 50 routes: 20 two-way links (routes 1-40) and
-10 one-way hops (41-50). The edge-case network has a repeated stop pair, a
+The sample network has six stops, one of them without routes, and eight hops. The edge-case network has a repeated stop pair, a
 self-loop, an unknown endpoint, a NULL bus, a NULL travel time, a stop without
 routes and a name holding a quote and a comma.
 """
@@ -17,48 +16,21 @@ from transitlens.operators import routes as route_ops
 from transitlens.plans import summary
 from transitlens.sources import schemas
 
-# Stop names of the sample network, made up for the test.
-SAMPLE_NAMES = [
-    "Central Station", "Bus Stand", "Railway Station", "City Center", "Mall Road",
-    "University", "Hospital", "Airport", "Tech Park", "Stadium",
-    "Market", "Park", "Library", "Museum", "Temple",
-    "Old Town", "Factory Area", "Beach", "Hill Station", "Resort Area",
+# A network made up for the test. Connections: Harbour Gate 6, Mill Lane 4, Quarry Hill 3,
+# Orchard Row 2, Signal Box 1, Ferry Slip 0.
+SAMPLE_STOPS = [
+    (10, "Harbour Gate", 54.10, 9.20), (20, "Mill Lane", 54.11, 9.22), (30, "Quarry Hill", 54.13, 9.21),
+    (40, "Orchard Row", 54.12, 9.25), (50, "Signal Box", 54.09, 9.18), (60, "Ferry Slip", 54.08, 9.19),
+]
+SAMPLE_ROUTES = [
+    (1, 10, 20, 4, 8), (2, 20, 10, 4, 8), (3, 10, 30, 4, 33), (4, 30, 10, 6, 31),
+    (5, 10, 40, 6, 16), (6, 40, 20, 6, 15), (7, 20, 30, 9, 45), (8, 50, 10, 9, 12),
 ]
-
-# Departures per stop as route_id:to_stop/bus/minutes.
-SAMPLE_DEPARTURES = {
-    1: "1:2/101/10 2:3/102/12 3:4/103/15 4:5/104/18 41:13/121/30 42:14/122/35 43:16/123/40 47:15/127/25",
-    2: "5:1/101/10 9:3/105/15 10:6/106/20 11:7/107/14 44:18/124/60 48:15/127/28",
-    3: "6:1/102/12 12:2/105/15 15:4/108/18 16:6/109/22 17:8/110/45 45:19/125/90 49:17/128/55",
-    4: "7:1/103/15 18:3/108/18 21:5/111/12 22:9/112/25 23:10/113/20 46:20/126/70",
-    5: "8:1/104/18 24:4/111/12 27:6/114/16 29:7/115/14 50:17/128/50",
-    6: "13:2/106/20 19:3/109/22 28:5/114/16 31:9/116/22",
-    7: "14:2/107/14 30:5/115/14 33:8/117/40",
-    8: "20:3/110/45 34:7/117/40",
-    9: "25:4/112/25 32:6/116/22 35:10/118/18",
-    10: "26:4/113/20 36:9/118/18 37:11/119/15",
-    11: "38:10/119/15 39:12/120/10",
-    12: "40:11/120/10",
-}
-
-
-def _sample_routes():
-    rows = []
-    for origin, text in SAMPLE_DEPARTURES.items():
-        for item in text.split():
-            rid, rest = item.split(":")
-            to, bus, minutes = rest.split("/")
-            rows.append((int(rid), origin, int(to), int(bus), int(minutes)))
-    return sorted(rows)
 
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    stops = spark.createDataFrame(
-        [(i + 1, n, 30.7 + i / 1000, 76.75 + i / 1000) for i, n in enumerate(SAMPLE_NAMES)], schemas.STOPS
-    )
-    routes = spark.createDataFrame(_sample_routes(), schemas.ROUTES)
-    return stops, routes
+    return spark.createDataFrame(SAMPLE_STOPS, schemas.STOPS), spark.createDataFrame(SAMPLE_ROUTES, schemas.ROUTES)
 
 
 @pytest.fixture(scope="module")
@@ -77,43 +49,37 @@ def edge(spark):
     return stops, routes
 
 
-def test_sample_has_fifty_routes():
-    assert len(_sample_routes()) == 50
-
-
 def test_sample_summary(sample):
     stops, routes = sample
     s = summary.network_summary(stops, routes).collect()[0]
-    assert (s.total_stops, s.total_routes, s.node_count, s.edge_count) == (20, 50, 20, 50)
-    assert (s.avg_degree, s.max_degree, s.min_degree) == (5.0, 12, 1)
-    assert (s.high_stops, s.medium_stops, s.low_stops, s.isolated_stops) == (9, 2, 0, 9)
-    assert (round(s.avg_travel, 6), s.max_travel, s.min_travel) == (24.9, 90, 10)
-    assert s.unique_buses == 28
-    assert s.hub_stop_id == 1 and s.hub_total_connections == 12
+    assert (s.total_stops, s.total_routes, s.node_count, s.edge_count) == (6, 8, 6, 8)
+    assert (s.avg_degree, s.max_degree, s.min_degree) == (pytest.approx(16 / 6), 6, 0)
+    assert (s.high_stops, s.medium_stops, s.low_stops, s.isolated_stops) == (1, 1, 1, 3)
+    assert (s.avg_travel, s.max_travel, s.min_travel) == (21.0, 45, 8)
+    assert s.unique_buses == 3
+    assert s.hub_stop_id == 10 and s.hub_total_connections == 6
     assert s.recommendation == "Add routes to isolated stops"
-    assert s.density_pct == pytest.approx(50 / 380 * 100)
+    assert s.density_pct == pytest.approx(8 / 30 * 100)
 
 
 def test_sample_rankings(sample):
     stops, routes = sample
     conn = conn_ops.stop_connectivity(stops, routes)
-    assert [r.stop_id for r in conn_ops.top_hubs(conn).orderBy("rank").collect()] == [1, 3, 4, 2, 5]
+    assert [r.stop_id for r in conn_ops.top_hubs(conn).orderBy("rank").collect()] == [10, 20, 30, 40, 50]
     longest = route_ops.longest_routes(routes, stops).orderBy("rank").collect()
-    assert [r.route_id for r in longest] == [45, 46, 44]
+    assert [r.route_id for r in longest] == [7, 3, 4]
     shortest = route_ops.shortest_routes(routes, stops).orderBy("rank").collect()
-    assert [r.route_id for r in shortest] == [1, 5, 39]
+    assert [r.route_id for r in shortest] == [1, 2, 8]
     busiest = route_ops.busiest_buses(routes).orderBy("rank").collect()
-    assert [r.bus_number for r in busiest] == [101, 102, 103, 104, 105]
+    assert [r.bus_number for r in busiest] == [4, 6, 9]
     bands = {r.time_band: r.route_count for r in route_ops.travel_band_counts(routes).collect()}
-    assert bands == {"long": 11, "medium": 21, "short": 18}
+    assert bands == {"long": 3, "medium": 1, "short": 4}
 
 
 def test_sample_density_text(sample):
     stops, routes = sample
     row = summary.format_metric(stops, routes).collect()[0]
-    assert row.density_text == "13.16"
-    assert row.avg_degree_text == "5.00"
-    assert row.avg_degree_chart_text == "5.0"
+    assert (row.density_text, row.avg_degree_text, row.avg_degree_chart_text) == ("26.67", "2.67", "2.7")
 
 
 def test_edge_connectivity(edge):

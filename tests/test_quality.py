@@ -87,3 +87,9 @@ def test_shared_corridors(spark):
     )
     got = [tuple(r) for r in quality.shared_corridors(routes).collect()]
     assert got == [(1, 2, 2, 3)]
+
+
+def test_shared_corridor_counts_rows_without_bus(spark):
+    # Made up for the test: two buses and one row without a bus on the same pair.
+    routes = spark.createDataFrame([(1, 1, 2, 7, 5), (2, 2, 1, 8, 5), (3, 1, 2, None, 5)], schemas.ROUTES)
+    assert [tuple(r) for r in quality.shared_corridors(routes).collect()] == [(1, 2, 2, 3)]

@@ -34,6 +34,14 @@ def union_route_batches(*batches: DataFrame) -> DataFrame:
     return out
 
 
+def append_to_routes(routes: DataFrame, batches: DataFrame) -> DataFrame:
+    """``batch_no, seq, from_stop, to_stop, bus_number, travel_time``: the routes table as
+    batch 0, numbered by ``route_id``, and all rows of the delivered batches. Nothing is
+    merged, so a row that occurs twice stays twice."""
+    known = routes.select(F.lit(0).alias("batch_no"), F.col("route_id").alias("seq"), *_BATCH_ROUTE_COLUMNS)
+    return known.unionByName(batches.select("batch_no", "seq", *_BATCH_ROUTE_COLUMNS))
+
+
 def assign_route_ids(batches: DataFrame, *, partitions: int | None = None) -> DataFrame:
     """``route_id, from_stop, to_stop, bus_number, travel_time``: every batch row
     with a gap-free id from 1 in order of batch_no, then seq."""

@@ -37,7 +37,8 @@ def large_star(edges: DataFrame) -> DataFrame:
     adj = edges.select(F.col("u").alias("n"), F.col("v").alias("nb")).unionByName(
         edges.select(F.col("v").alias("n"), F.col("u").alias("nb"))
     )
-    smallest = adj.groupBy("n").agg(F.min("nb").alias("mn"))
+    # Spark splits the rows of a hot node only if the other side isn't still to be aggregated.
+    smallest = adj.groupBy("n").agg(F.min("nb").alias("mn")).checkpoint()
     joined = adj.join(smallest, "n").where(F.col("nb") > F.col("n"))
     return joined.select(F.least(F.col("n"), F.col("mn")).alias("u"), F.col("nb").alias("v")).distinct()
 
@@ -60,18 +61,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def component_edges(links: DataFrame, *, max_rounds: int = 200) -> DataFrame:
+def component_edges(links: DataFrame) -> DataFrame:
     """``u, v``: each non-smallest node ``v`` of a part linked to the part's
     smallest node ``u``. ``links`` has columns ``a, b`` (direction ignored)."""
     ensure_checkpoint_dir(links.sparkSession)
     edges = _canonical_edges(links)
-    for _ in range(max_rounds):
+    while True:
         # A round leaves a star forest unchanged, so the first round runs before
         # any check: raw route links are almost never stars already.
         edges = small_star(large_star(edges)).checkpoint()
         if _is_star_forest(edges):
             return edges
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = nodes.join(stars.select(F.col("v").alias("node"), F.col("u").alias("c")), "node", "left").select(
         "node", F.coalesce(F.col("c"), F.col("node")).alias("component_id")
     )
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 

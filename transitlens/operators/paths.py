@@ -27,12 +27,6 @@ from transitlens.operators import connectivity as conn_ops
 from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
-# Largest frontier (stops improved in the last round, two longs each) that is
-# broadcast to the hops; a larger one is joined by shuffling both sides, with
-# adaptive skew splitting for hub stops.
-BROADCAST_FRONTIER_ROWS = 1_000_000
-
-
 def usable_hops(routes: DataFrame) -> DataFrame:
     """``src, dst, cost``: the cheapest usable hop per ordered stop pair (both ends
     and a travel time present, time at least 0)."""
@@ -75,8 +69,6 @@ def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int
     rounds = 0
     while size > 0:
         frontier = state.where("fresh").select("node", "d")
-        if size <= BROADCAST_FRONTIER_ROWS:
-            frontier = F.broadcast(frontier)
         cand = (
             frontier.join(hops, frontier["node"] == hops["src"])
             .groupBy(F.col("dst").alias("node"))

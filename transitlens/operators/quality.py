@@ -136,16 +136,16 @@ def one_way_links(routes: DataFrame) -> DataFrame:
 def shared_corridors(routes: DataFrame) -> DataFrame:
     """Unordered stop pairs (both ends known to the route rows, not a self-loop)
     served by two or more distinct bus numbers: ``stop_a < stop_b``, the number of
-    distinct non-NULL buses and of route rows in either direction. These are the
+    distinct non-NULL buses and of all route rows in either direction. These are the
     corridors where riders can switch lines. Partial aggregation on
     (pair, bus) collapses busy pairs before the second grouping."""
     f, t = F.col("from_stop"), F.col("to_stop")
-    links = routes.where(f.isNotNull() & t.isNotNull() & (f != t) & F.col("bus_number").isNotNull()).select(
+    links = routes.where(f.isNotNull() & t.isNotNull() & (f != t)).select(
         F.least(f, t).alias("stop_a"), F.greatest(f, t).alias("stop_b"), "bus_number"
     )
     per_bus = links.groupBy("stop_a", "stop_b", "bus_number").agg(F.count(F.lit(1)).alias("n"))
     per_pair = per_bus.groupBy("stop_a", "stop_b").agg(
-        F.count(F.lit(1)).alias("bus_count"), F.sum("n").cast("long").alias("route_count")
+        F.count("bus_number").alias("bus_count"), F.sum("n").cast("long").alias("route_count")
     )
     return per_pair.where(F.col("bus_count") >= 2)
 

@@ -91,6 +91,12 @@ SHARED_CORRIDORS = """
 SELECT LEAST(from_stop, to_stop) AS stop_a, GREATEST(from_stop, to_stop) AS stop_b,
        COUNT(DISTINCT bus_number) AS bus_count, COUNT(*) AS route_count
 FROM routes
-WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL AND from_stop <> to_stop AND bus_number IS NOT NULL
+WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL AND from_stop <> to_stop
 GROUP BY 1, 2 HAVING COUNT(DISTINCT bus_number) >= 2
 """
+
+UNION_ROUTE_BATCHES = """
+SELECT 0 AS batch_no, route_id AS seq, from_stop, to_stop, bus_number, travel_time FROM routes
+UNION ALL
+SELECT batch_no, seq, from_stop, to_stop, bus_number, travel_time FROM route_batches
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from transitlens.functions import classes as C
 from transitlens.operators.connectivity import endpoint_rows
 from transitlens.operators.numbering import number_rows, top_k
+from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
 def travel_aggregates() -> list[Column]:
@@ -113,6 +114,13 @@ def stop_names(stops: DataFrame) -> DataFrame:
     return stops.groupBy("stop_id").agg(F.min("stop_name").alias("stop_name"))
 
 
+def _name_lookup(stops: DataFrame) -> DataFrame:
+    """Stop names as a finished table: Spark splits a hot stop's routes between tasks only if
+    the names they are joined with aren't still to be aggregated."""
+    ensure_checkpoint_dir(stops.sparkSession)
+    return stop_names(stops).checkpoint()
+
+
 def with_stop_names(routes: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``from_name`` and ``to_name`` to route rows (two left joins on a table
     unique per id)."""
@@ -123,7 +131,7 @@ def with_stop_names(routes: DataFrame, names: DataFrame) -> DataFrame:
 
 def routes_with_stop_names(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Every route row with the names of its endpoints (NULL when unknown)."""
-    out = with_stop_names(routes, stop_names(stops))
+    out = with_stop_names(routes, _name_lookup(stops))
     return out.select(
         "route_id", "from_stop", "to_stop", "bus_number", "travel_time", "from_name", "to_name"
     )
@@ -155,7 +163,7 @@ def shortest_routes(routes: DataFrame, stops: DataFrame, k: int = 3) -> DataFram
 
 def route_labels(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """``route_id, label`` for every route row."""
-    named = with_stop_names(routes, stop_names(stops))
+    named = with_stop_names(routes, _name_lookup(stops))
     label = C.route_label("bus_number", "from_name", "from_stop", "to_name", "to_stop", "travel_time")
     return named.select("route_id", label.alias("label"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.operators.assemble import append_to_routes
 from transitlens.functions import classes as C
 from transitlens.operators import approx as approx_ops
 from transitlens.operators import components as component_ops
@@ -359,6 +360,11 @@ def shared_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_ops.shared_corridors(tables.read_routes(spark, data_dir))
 
 
+def union_route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes table and all delivered batches in one table, each row marked with its list and place."""
+    return append_to_routes(tables.read_routes(spark, data_dir), tables.read_route_batches(spark, data_dir))
+
+
 def isolated_stop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route rows touching a stop id with at most 2 connections."""
     stops, routes = _network(spark, data_dir)

@@ -84,17 +84,6 @@ def write_routes_csv(routes: DataFrame, path: str) -> None:
     write_csv(routes.select(*schemas.ROUTE_COLUMNS), path)
 
 
-# Heading printed above each report section, in report order.
-REPORT_HEADINGS = {
-    "overview": "NETWORK OVERVIEW",
-    "graph": "GRAPH STRUCTURE",
-    "main_hub": "MAIN HUB IDENTIFICATION",
-    "accessibility": "ACCESSIBILITY ANALYSIS",
-    "top_hubs": "TOP 5 MOST CONNECTED STOPS",
-    "routes": "ROUTE ANALYSIS",
-}
-
-
 def report_text_lines(lines: DataFrame) -> DataFrame:
     """``order, text``: the report as printable lines -- a heading before each
     section, then one bullet per line (numbered for the top hubs). A missing value
@@ -104,12 +93,8 @@ def report_text_lines(lines: DataFrame) -> DataFrame:
         F.col("section") == "top_hubs", F.concat(F.lit("   "), F.col("label"), F.lit(". "), value)
     ).otherwise(F.concat(F.lit("   * "), F.col("label"), F.lit(": "), value))
     items = lines.select((F.col("line_no").cast("long") * 2 + 1).alias("order"), item.alias("text"))
-    heading = F.coalesce(
-        F.element_at(F.create_map(*[F.lit(x) for kv in REPORT_HEADINGS.items() for x in kv]), F.col("section")),
-        F.upper(F.col("section")),
-    )
     firsts = lines.groupBy("section").agg(F.min("line_no").alias("first"))
-    headings = firsts.select((F.col("first").cast("long") * 2).alias("order"), heading.alias("text"))
+    headings = firsts.select((F.col("first").cast("long") * 2).alias("order"), F.initcap(F.translate("section", "_", " ")).alias("text"))
     return items.unionByName(headings)
 
 

@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 # quoted segments (a quote left open runs to the end of the line), consumed
 # possessively so the scan is linear.
 _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 @dataclass(frozen=True)
