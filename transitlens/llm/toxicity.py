@@ -81,16 +81,35 @@ def fit_non_negative(
     return weights[:-1], float(weights[-1])
 
 
-def _choose_terms(terms: np.ndarray, of_toxic: np.ndarray, positives: int, unlabelled: int) -> np.ndarray:
-    """The terms whose shares of toxic and of unlabelled documents differ most clearly."""
-    known, place = np.unique(terms, return_inverse=True)
-    in_toxic = np.bincount(place, of_toxic, len(known))
-    in_other = np.bincount(place, ~of_toxic, len(known))
-    share, other = in_toxic / positives, in_other / unlabelled
-    spread = np.sqrt((in_toxic + 1) / positives**2 + (in_other + 1) / unlabelled**2)
-    clarity = np.where(in_toxic + in_other >= _LEAST_DOCUMENTS, np.abs(share - other) / spread, 0)
-    best = np.argsort(-clarity, kind="stable")[:TERMS]
-    return np.sort(known[best[clarity[best] >= _LEAST_CLARITY]])
+def _choose_terms(rows: list[np.ndarray], terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """The terms whose shares of toxic and of unlabelled documents differ most clearly.
+
+    Counts a sixteenth of all terms at a time, by the first bits of their hashes.
+    """
+    positives, unlabelled = toxic.sum(), (~toxic).sum()
+    best, clearest = [], []
+    for part in range(16):
+        here = [term >> np.uint64(60) == part for term in terms]
+        known, place = np.unique(np.concatenate([t[h] for t, h in zip(terms, here)]), return_inverse=True)
+        of_toxic = np.concatenate([toxic[r[h]] for r, h in zip(rows, here)])
+        in_toxic = np.bincount(place, of_toxic, len(known))
+        in_other = np.bincount(place, ~of_toxic, len(known))
+        share, other = in_toxic / positives, in_other / unlabelled
+        spread = np.sqrt((in_toxic + 1) / positives**2 + (in_other + 1) / unlabelled**2)
+        clarity = np.where(in_toxic + in_other >= _LEAST_DOCUMENTS, np.abs(share - other) / spread, 0)
+        clear = clarity >= _LEAST_CLARITY
+        best.append(known[clear])
+        clearest.append(clarity[clear])
+    return np.sort(np.concatenate(best)[np.argsort(-np.concatenate(clearest), kind="stable")[:TERMS]])
+
+
+def _places(chosen: np.ndarray, row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have chosen terms, and the places of those among the chosen ones."""
+    if not len(chosen):
+        return row[:0], np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(chosen, term), len(chosen) - 1)
+    known = chosen[place] == term
+    return row[known], place[known]
 
 
 def _fit(prior: float):
@@ -108,11 +127,10 @@ def _fit(prior: float):
         toxic = np.concatenate([*labels, np.zeros(0, bool)]).astype(bool)
         if toxic.all() or not toxic.any():
             return
-        row, term = np.concatenate(rows), np.concatenate(terms)
-        chosen = _choose_terms(term, toxic[row], toxic.sum(), (~toxic).sum())
-        place = np.minimum(np.searchsorted(chosen, term), max(len(chosen) - 1, 0))
-        known = chosen[place] == term if len(chosen) else np.zeros(len(term), bool)
-        weights, intercept = fit_non_negative(row[known], place[known], toxic, prior, len(chosen))
+        chosen = _choose_terms(rows, terms, toxic)
+        found = [_places(chosen, row, term) for row, term in zip(rows, terms)]
+        row, place = (np.concatenate(parts) for parts in zip(*found))
+        weights, intercept = fit_non_negative(row, place, toxic, prior, len(chosen))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(chosen, np.uint64(0)).view(np.int64)), pa.array(np.append(weights, intercept))],
             ["term", "weight"],
