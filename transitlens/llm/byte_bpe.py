@@ -12,8 +12,8 @@ root therefore the next merge; a merge changes three leaves and their ancestors.
 matches of similar length are merged in step with one another, so that each step is a few
 array operations.
 
-Corpora repeat most of their words, so a task keeps the ids of the stretches it has seen,
-up to a fixed number, and only merges new ones.
+Corpora repeat most of their words, so a task keeps the ids of the stretches it has seen
+lately, up to a fixed number, and only merges new ones.
 """
 
 from __future__ import annotations
@@ -77,7 +77,12 @@ class BytePairVocabulary:
         self._pair_ranks = np.array([pairs[k] for k in self._pair_keys.tolist()], np.int64)
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self._pieces = regex.compile(SPLIT_PATTERN)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the ids of all stretches, so that a worker waiting for its next task is small."""
         self._kept: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merged pair, or ``_NO_PAIR``; a token below 0 is none."""
@@ -157,11 +162,16 @@ class BytePairVocabulary:
         return ids
 
     def _learn(self, stretches: set[str]) -> None:
-        """Keep the ids of all ``stretches``, forgetting others if there are too many."""
+        """Keep the ids of all ``stretches``.
+
+        When half of the room is full, its stretches count as earlier ones. Those are moved
+        back when they occur again, and forgotten when the next half is full.
+        """
         new = stretches.difference(self._kept)
-        if len(self._kept) + len(new) > KEPT_STRETCHES:
-            self._kept = {s: self._kept[s] for s in stretches.intersection(self._kept)}
-        split = {s: self._pieces.findall(s) for s in new}
+        if len(self._kept) + len(new) > KEPT_STRETCHES // 2:
+            self._kept, self._earlier, new = {}, self._kept, stretches
+        self._kept.update((s, self._earlier[s]) for s in new.intersection(self._earlier))
+        split = {s: self._pieces.findall(s) for s in new.difference(self._earlier)}
         pieces = {p for found in split.values() for p in found}
         ids = self.encode_pieces(pieces.difference(self._kept))
         ids.update((p, self._kept[p]) for p in pieces.intersection(self._kept))
@@ -210,6 +220,7 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], tokens], ["doc_id", "tokens"])
+        words.forget()
 
     return docs.select("doc_id", "text").mapInArrow(encode, _id_type(docs) + ", tokens array<int>")
 
@@ -236,6 +247,7 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
             )
+        words.forget()
 
     schema = _id_type(docs) + ", n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(digest, schema)

@@ -87,6 +87,7 @@ def _write_shards(folder: str, rank_file, separator: int):
                 ],
                 ["doc_id", "slot", "shard", "record", "offset", "n_tokens"],
             )
+        words.forget()
         if file is not None:
             file.write(np.full(-place % RECORD_IDS, separator, "<u2").tobytes())
             file.close()
