@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 
-from transitlens.operators import connectivity
 from transitlens.plans import jobs
 from transitlens.sources import csv_files, schemas
 
@@ -60,7 +59,7 @@ def test_ranking_export_is_in_order_across_part_files(spark):
     out = tempfile.mkdtemp(prefix="ranking-")
     stops = spark.createDataFrame([(i, f"s{i}", None, None) for i in range(200)], schemas.STOPS)
     routes = spark.createDataFrame([(i, i % 50, (i * 7) % 200, 1, 5) for i in range(600)], schemas.ROUTES)
-    jobs.write_connectivity_csv(connectivity.stop_connectivity(stops, routes), f"{out}/conn")
+    jobs.write_connectivity_csv(jobs.ranked_connectivity(stops, routes), f"{out}/conn")
     positions = []
     for part in sorted(glob.glob(f"{out}/conn/part-*.csv")):
         with open(part, encoding="utf-8") as f:
@@ -100,3 +99,20 @@ def test_header_only_file_is_an_empty_typed_table(spark):
     df = csv_files.read_stops_csv(spark, out)
     assert df.count() == 0
     assert df.schema == schemas.STOPS
+
+
+def test_large_routes_file_is_read_by_several_tasks(spark):
+    out = tempfile.mkdtemp(prefix="routes-csv-")
+    routes = spark.range(20_000).selectExpr(
+        "id as route_id", "id % 50 as from_stop", "id % 49 as to_stop", "int(id % 9) as bus_number", "int(id % 60) as travel_time"
+    )
+    csv_files.write_csv(routes, out, single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = csv_files.read_routes_csv(spark, out)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.exceptAll(routes).isEmpty() and back.count() == 20_000
+        inferred = csv_files.read_routes_csv(spark, out, infer=True)
+        assert {f.dataType.simpleString() for f in inferred.schema} == {"int"}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.numbering import number_rows
+from transitlens.plans.workspace import ensure_checkpoint_dir
 
 _BATCH_ROUTE_COLUMNS = ["from_stop", "to_stop", "bus_number", "travel_time"]
 
@@ -53,3 +54,33 @@ def assign_route_ids(batches: DataFrame, *, partitions: int | None = None) -> Da
     ]
     numbered = number_rows(rows, order, start=1, name="route_id", tie="_row", partitions=partitions)
     return numbered.select("route_id", *_BATCH_ROUTE_COLUMNS)
+
+
+def merge_deliveries(routes: DataFrame, batches: DataFrame) -> DataFrame:
+    """``route_id, from_stop, to_stop, bus_number, travel_time``: ``routes`` with the travel
+    times that were delivered last, and the delivered hops that it lacks.
+
+    A hop is a pair of stops and a bus, NULL equal to NULL. All rows of a known hop take the
+    travel time of its last delivery by (batch_no, seq), even a NULL. New hops get ids after
+    the highest one, in order of their first delivery. Merging the same batches again changes
+    nothing. Deliveries are reduced to one row per hop before they meet the routes.
+    """
+    ensure_checkpoint_dir(routes.sparkSession)
+    hop = ["from_stop", "to_stop", "bus_number"]
+    at = F.struct("batch_no", "seq")
+    latest = batches.groupBy(*hop).agg(
+        F.min(at).alias("first"), F.max_by(F.struct("travel_time"), at).alias("last")
+    ).checkpoint()
+
+    def same_hop(left: DataFrame, right: DataFrame):
+        return [left[c].eqNullSafe(right[c]) for c in hop]
+
+    time = F.when(F.col("last").isNotNull(), F.col("last.travel_time")).otherwise(F.col("travel_time"))
+    known = routes.join(latest, same_hop(routes, latest), "left").select(
+        "route_id", *[routes[c] for c in hop], time.alias("travel_time")
+    )
+    hops = routes.select(*hop).distinct()
+    new = latest.join(hops, same_hop(latest, hops), "left_anti").select("first", *hop, "last.travel_time")
+    highest = routes.agg(F.max("route_id")).first()[0] or 0
+    numbered = number_rows(new, [F.col("first"), *[F.col(c) for c in hop]], start=highest + 1, name="route_id")
+    return known.unionByName(numbered.drop("first"))

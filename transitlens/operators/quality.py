@@ -1,8 +1,8 @@
 """Data-quality operators: the defects of the input that change the results.
 
-Unknown endpoints are found with an anti join of the (at most two) endpoint rows of
-each route against the distinct stop ids; adaptive execution broadcasts the id side
-when it measures it small and splits the hot-stop partition otherwise. Pair
+Unknown endpoints are found from the totals of each endpoint, one row per stop id, so
+a stop that very many routes share is no more work than others. Only where the route rows
+themselves are asked for are those totals, checkpointed first, joined back to them. Pair
 questions (repeated pairs, one-way links) are single aggregations with map-side
 partial aggregation, never self joins.
 """
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.operators.connectivity import endpoint_rows, isolated_stop_ids
+from transitlens.operators.connectivity import endpoint_counts, endpoint_rows, isolated_stop_ids
 from transitlens.operators.single_row import attach
+from transitlens.plans.workspace import ensure_checkpoint_dir
 
 
 def _stop_ids(stops: DataFrame) -> DataFrame:
@@ -21,16 +22,17 @@ def _stop_ids(stops: DataFrame) -> DataFrame:
 
 
 def unknown_endpoints(routes: DataFrame, stops: DataFrame) -> DataFrame:
-    """``route_id, from_stop, to_stop, stop_id, is_from, is_to`` for every
-    non-NULL endpoint that equals no stop id."""
-    ends = endpoint_rows(routes, "route_id", "from_stop", "to_stop")
-    return ends.join(_stop_ids(stops), "stop_id", "left_anti")
+    """``stop_id, outgoing, incoming`` for every non-NULL endpoint that equals no stop id."""
+    return endpoint_counts(routes).join(_stop_ids(stops), "stop_id", "left_anti")
 
 
 def routes_to_unknown_stops(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Route rows with a non-NULL endpoint missing from stops, with
     ``unknown_end`` 'from', 'to' or 'both'."""
-    per_route = unknown_endpoints(routes, stops).groupBy("route_id", "from_stop", "to_stop").agg(
+    ensure_checkpoint_dir(routes.sparkSession)
+    unknown = unknown_endpoints(routes, stops).select("stop_id").checkpoint()
+    ends = endpoint_rows(routes, "route_id", "from_stop", "to_stop").join(unknown, "stop_id")
+    per_route = ends.groupBy("route_id", "from_stop", "to_stop").agg(
         F.max("is_from").alias("f"), F.max("is_to").alias("t")
     )
     end = F.when((F.col("f") == 1) & (F.col("t") == 1), "both").when(F.col("f") == 1, "from").otherwise("to")
@@ -51,8 +53,8 @@ def route_quality_summary(routes: DataFrame, stops: DataFrame) -> DataFrame:
         F.count_if(f.isNotNull() & t.isNotNull()).alias("_pair_rows"),
     )
     unknown = unknown_endpoints(routes, stops).agg(
-        F.coalesce(F.sum("is_from"), F.lit(0)).cast("long").alias("unknown_from"),
-        F.coalesce(F.sum("is_to"), F.lit(0)).cast("long").alias("unknown_to"),
+        F.coalesce(F.sum("outgoing"), F.lit(0)).cast("long").alias("unknown_from"),
+        F.coalesce(F.sum("incoming"), F.lit(0)).cast("long").alias("unknown_to"),
     )
     pairs = (
         routes.where(f.isNotNull() & t.isNotNull())
@@ -153,11 +155,17 @@ def shared_corridors(routes: DataFrame) -> DataFrame:
 def isolated_stop_routes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Route rows that touch an isolated stop id (total connections at most 2).
 
-    The endpoint rows are semi-joined to the isolated ids; a route touching two
-    of them is kept once."""
+    Such a stop has at most two route rows, so its least and its greatest ``route_id``
+    name them all. Routes are joined by those ids, of which none is frequent, and a route
+    touching two isolated stops is kept once."""
     cols = ["route_id", "from_stop", "to_stop", "bus_number", "travel_time"]
-    ends = endpoint_rows(routes, *cols)
-    hits = ends.join(isolated_stop_ids(stops, routes), "stop_id", "left_semi")
+    ids = endpoint_rows(routes, "route_id").groupBy("stop_id").agg(
+        F.min("route_id").alias("least"), F.max("route_id").alias("greatest")
+    )
+    touching = ids.join(isolated_stop_ids(stops, routes), "stop_id", "left_semi").select(
+        "stop_id", F.explode(F.array_distinct(F.array("least", "greatest"))).alias("route_id")
+    )
+    hits = routes.join(touching, "route_id").where("stop_id in (from_stop, to_stop)")
     return hits.select(*cols).dropDuplicates(["route_id"])
 
 

@@ -8,21 +8,21 @@
 * ``ingest_stop_files`` / ``ingest_route_files`` -- parse raw exported CSV lines,
   write the accepted rows and a quarantine of the rejected lines.
 
-The connectivity table feeds both the ranking and the report, so the export job
-persists it for the duration of the job and releases it at the end.
+The export job numbers the connectivity table once, which checkpoints it, and takes the
+report's figures from the numbered table as well.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.operators import connectivity as conn_ops
 from transitlens.operators import routes as route_ops
-from transitlens.operators.assemble import assign_route_ids
+from transitlens.operators.assemble import assign_route_ids, merge_deliveries
 from transitlens.plans import summary
+from transitlens.plans.workspace import ensure_checkpoint_dir
 from transitlens.sources import csv_files, raw_lines, tables
 
 RANKING = T.StructType(
@@ -56,11 +56,9 @@ def ranked_connectivity(stops: DataFrame, routes: DataFrame) -> DataFrame:
     return ranked.select(*RANKING.fieldNames())
 
 
-def write_connectivity_csv(conn: DataFrame, path: str, *, tie: str | None = None) -> None:
-    """Export the five connectivity columns of every stops row, with ``position``,
-    in ranking order (best connected first)."""
-    ranking = conn_ops.connectivity_ranking(conn, tie=tie).select(*RANKING.fieldNames())
-    csv_files.write_csv(ranking.sortWithinPartitions("position"), path)
+def write_connectivity_csv(ranking: DataFrame, path: str) -> None:
+    """Export a connectivity ranking with ``position``, best connected first."""
+    csv_files.write_csv(ranking.select(*RANKING.fieldNames()).sortWithinPartitions("position"), path)
 
 
 def write_bus_frequency_csv(routes: DataFrame, path: str) -> None:
@@ -74,15 +72,11 @@ def network_analysis_export(spark: SparkSession, data_dir: str, out_dir: str) ->
     ``connectivity/`` and ``bus_frequency/`` (CSV) and ``report/`` (text).
     Returns the connectivity ranking read back from what was written."""
     stops, routes = tables.read_network(spark, data_dir)
-    tagged = stops.withColumn("_row", F.monotonically_increasing_id())
-    conn = conn_ops.stop_connectivity(tagged, routes, carry=("_row",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_connectivity_csv(conn, f"{out_dir}/connectivity", tie="_row")
-        write_bus_frequency_csv(routes, f"{out_dir}/bus_frequency")
-        report = summary.network_report(stops, routes, conn=conn)
-        csv_files.write_report_text(report, f"{out_dir}/report")
-    finally:
-        conn.unpersist()
+    ranking = ranked_connectivity(stops, routes)
+    write_connectivity_csv(ranking, f"{out_dir}/connectivity")
+    write_bus_frequency_csv(routes, f"{out_dir}/bus_frequency")
+    report = summary.network_report(stops, routes, conn=ranking.drop("position"))
+    csv_files.write_report_text(report, f"{out_dir}/report")
     return csv_files.read_csv(spark, f"{out_dir}/connectivity", RANKING)
 
 
@@ -97,13 +91,21 @@ def network_dataset_build(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return csv_files.read_routes_csv(spark, f"{out_dir}/routes")
 
 
+def merge_route_batches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Bring the routes table up to date with the delivered batches and write it to
+    ``out_dir``; the table that was read stays as it is. Returns the rows written."""
+    merged = merge_deliveries(tables.read_routes(spark, data_dir), tables.read_route_batches(spark, data_dir))
+    merged.write.parquet(f"{out_dir}/routes")
+    return spark.read.parquet(f"{out_dir}/routes")
+
+
 def _ingest(spark: SparkSession, lines: DataFrame, rules, out_dir: str, table: str) -> DataFrame:
-    parsed = raw_lines.parse_file_lines(lines, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw_lines.accepted_rows(parsed, rules).write.mode("overwrite").parquet(f"{out_dir}/{table}")
-        raw_lines.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    ensure_checkpoint_dir(spark)
+    # Only the quarantine needs the text of a line.
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = raw_lines.parse_file_lines(lines, rules).withColumn("line", rejected_text).checkpoint()
+    raw_lines.accepted_rows(parsed, rules).write.mode("overwrite").parquet(f"{out_dir}/{table}")
+    raw_lines.quarantined_rows(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/{table}")
 
 

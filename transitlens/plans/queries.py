@@ -462,6 +462,11 @@ def network_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.network_dataset_build(spark, data_dir, run_dir(spark, "network_dataset_build"))
 
 
+def routes_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update routes with the newest delivered travel times and add new hops; returns the table written."""
+    return jobs.merge_route_batches(spark, data_dir, run_dir(spark, "routes_batch_merge"))
+
+
 def stops_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse exported stops files; returns the accepted rows, rejected lines go to quarantine."""
     lines = tables.read_stop_file_lines(spark, data_dir)

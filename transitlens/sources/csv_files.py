@@ -37,7 +37,6 @@ _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "\u0000",
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -45,9 +44,14 @@ _READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, infer: bool = False) -> DataFrame:
-    """Read CSV with the shared dialect, against ``schema`` or by inference."""
-    reader = spark.read.options(**_READ_OPTIONS)
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None, infer: bool = False, *, free_text: bool = True
+) -> DataFrame:
+    """Read CSV with the shared dialect, against ``schema`` or by inference.
+
+    With ``free_text``, fields can hold line ends, and each file is read by one task.
+    Without it, large files are split between tasks."""
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", free_text)
     if infer or schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -62,7 +66,7 @@ def read_stops_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
 
 def read_routes_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read routes CSV files (declared schema unless ``infer``)."""
-    return read_csv(spark, path, schemas.ROUTES, infer)
+    return read_csv(spark, path, schemas.ROUTES, infer, free_text=False)
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
