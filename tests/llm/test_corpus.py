@@ -75,7 +75,9 @@ def test_near_duplicates_match_all_pairs(docs, size, percent):
     assert got == {i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
-def test_repeated_passages_match_all_windows(docs):
+@pytest.mark.parametrize("common", [1, 4, 1000])  # no anchor counts as common, some do, all do
+def test_repeated_passages_match_all_windows(docs, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     first, want = {}, {}
     for i, text in enumerate(_texts()):
         words = (text or "").encode().split()

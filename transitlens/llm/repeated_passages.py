@@ -9,7 +9,7 @@ have equal anchors, and neighbouring windows mostly share one, so there are abou
 fewer anchors than windows. Only windows whose anchor occurs in several documents can repeat;
 their hashes are grouped to find the first document of each. Where very many documents share
 an anchor, its windows are first reduced to one row per task, and the first documents are
-joined back to them, a join that Spark splits between tasks.
+looked up for each of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.words import Words, run_hashes, word_blocks
@@ -137,11 +138,45 @@ def _repeated_in_place(runs: DataFrame) -> DataFrame:
     return _windows(runs).withColumn("first", first).where("doc_id > first").select("doc_id", "start")
 
 
-def _repeated_by_window(runs: DataFrame) -> DataFrame:
-    """The same for anchors that are too common for one task: their windows are spread out."""
-    windows = _windows(runs).checkpoint()
-    first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first")).checkpoint()
-    return windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "start")
+def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task that reduces runs to their distinct windows, a batch at a time."""
+    for batch in batches:
+        run = pc.list_parent_indices(batch["windows"])
+        windows = pa.table(
+            [batch["anchor"].take(run), batch["windows"].flatten(), batch["doc_id"].take(run)], ["anchor", "window", "doc_id"]
+        )
+        found = windows.group_by(["anchor", "window"]).aggregate([("doc_id", "min"), ("doc_id", "max"), ("doc_id", "count")])
+        yield from found.rename_columns(["anchor", "window", "first", "last", "texts"]).to_batches()
+
+
+def _repeated_by_run(runs: DataFrame, many: Column) -> DataFrame:
+    """``doc_id, starts`` of the same windows for anchors that are too common for one task.
+
+    Their windows are counted where they are and only then grouped. Those in more than
+    ``many`` documents are looked up a run at a time, so that a passage in very many texts
+    costs each of them a few rows; only the others are joined one by one.
+    """
+    runs = runs.checkpoint()
+    found = (
+        runs.mapInArrow(_count_windows, "anchor long, window int, first long, last long, texts long")
+        .groupBy("anchor", "window").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("texts").alias("texts"))
+        .where("first < last").withColumn("frequent", F.col("texts") > many).checkpoint()
+    )
+    # Bounded like the common anchors: a text has room for only so many frequent windows.
+    frequent = found.where("frequent").groupBy("anchor").agg(
+        F.map_from_entries(F.collect_list(F.struct("window", "first"))).alias("first_of")
+    )
+    places = F.transform("windows", lambda w, i: F.struct(
+        w.alias("window"), (F.col("start") + i).alias("start"), F.col("first_of")[w].alias("first")
+    ))
+    placed = runs.join(F.broadcast(frequent), "anchor", "left").select("anchor", "doc_id", places.alias("places"))
+    by_run = placed.select("doc_id", F.filter("places", lambda p: p["first"] < F.col("doc_id"))["start"].alias("starts"))
+    others = placed.select("anchor", "doc_id", F.explode(F.filter("places", lambda p: p["first"].isNull())).alias("place"))
+    one_by_one = (
+        others.select("anchor", "doc_id", "place.window", "place.start")
+        .join(found.where("not frequent"), ["anchor", "window"]).where("doc_id > first")
+    )
+    return by_run.where(F.size("starts") > 0).union(one_by_one.select("doc_id", F.array("start")))
 
 
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
@@ -155,12 +190,12 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
         .where("first < last").select("anchor", "texts").checkpoint()
     )
     runs = texts.mapInArrow(_runs(window, anchor), "anchor long, doc_id long, start int, windows array<int>")
+    many = F.lit(docs.count() / COMMON)
     # One in COMMON documents has a few dozen anchors, so there are a few dozen times COMMON at most.
-    common = F.broadcast(shared.where(F.col("texts") > docs.count() / COMMON).select("anchor"))
-    repeated = _repeated_in_place(runs.join(common, "anchor", "left_anti").join(shared, "anchor")).union(
-        _repeated_by_window(runs.join(common, "anchor"))
-    )
-    covered = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    common = F.broadcast(shared.where(F.col("texts") > many).select("anchor"))
+    in_place = _repeated_in_place(runs.join(common, "anchor", "left_anti").join(shared, "anchor"))
+    repeated = in_place.select("doc_id", F.array("start").alias("starts")).union(_repeated_by_run(runs.join(common, "anchor"), many))
+    covered = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     starts = covered.select(F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"))
     joined = docs.join(starts, F.col("doc_id") == F.col("_id"), "left")
     return joined.select(*docs.columns, _cut(window)("text", "_starts").alias("cut"))
