@@ -92,6 +92,13 @@ def test_repeated_passages_match_all_windows(docs, monkeypatch, common):
     assert repeated_passages.remove_repeated_passages(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("n_words", [22, 30, 33])
+def test_a_lone_text_shorter_than_a_window_stays(spark, n_words):
+    text = " ".join(f"w{i}" for i in range(n_words))
+    alone = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+    assert [(r.n_words, r.n_removed) for r in repeated_passages.kept_digests(alone).collect()] == [(n_words, 0)]
+
+
 def test_token_ids_match_reference_encoder(docs):
     ranks = byte_bpe.vocabulary(open(RANKS, "rb").read()).ranks
     reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

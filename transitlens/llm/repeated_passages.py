@@ -35,7 +35,7 @@ COMMON = 1000
 
 def _least_of_next(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each value and the ``width - 1`` behind it, as far as there are any."""
-    least, reach = values.copy(), 1
+    least, reach, width = values.copy(), 1, min(width, len(values))
     while reach < width:
         step = min(reach, width - reach)
         least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
