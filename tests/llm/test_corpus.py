@@ -12,6 +12,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from transitlens.llm import (
     training_order,
     vector_search,
 )
+from transitlens.llm.words import word_blocks
 from transitlens.plans.workspace import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -99,6 +101,18 @@ def test_a_lone_text_shorter_than_a_window_stays(spark, n_words):
     assert [(r.n_words, r.n_removed) for r in repeated_passages.kept_digests(alone).collect()] == [(n_words, 0)]
 
 
+@pytest.mark.parametrize("common", [1, 1000])
+def test_windows_that_share_an_anchor_and_half_a_hash_differ(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    passage = " ".join(f"w{i}" for i in range(49))
+    texts = [f"x90296 {passage}", f"x144537 {passage}"]  # found by trying 150,000 first words
+    (block,) = word_blocks(pa.array(texts))
+    _, hashes, anchors = repeated_passages.anchored_windows(block, 50, 20)
+    assert anchors[0] == anchors[1] and hashes[0] != hashes[1] and hashes[0] >> np.uint64(32) == hashes[1] >> np.uint64(32)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.kept_digests(rows).collect()] == [0, 0]
+
+
 def test_token_ids_match_reference_encoder(docs):
     ranks = byte_bpe.vocabulary(open(RANKS, "rb").read()).ranks
     reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

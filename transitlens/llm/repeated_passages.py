@@ -69,8 +69,8 @@ def _anchors(window: int, anchor: int):
 
 
 def _runs(window: int, anchor: int):
-    """Task that gives, for each run of windows with one anchor, its first word and half of
-    each window's hash; the anchor serves as the other half."""
+    """Task that gives, for each run of windows with one anchor, its first word and the hash
+    of each window. Hashes stay whole: among windows of one anchor, it tells nothing apart."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,13 +81,12 @@ def _runs(window: int, anchor: int):
                 new = np.ones(len(at), bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])
                 starts = np.flatnonzero(new)
-                halves = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchors[starts].view(np.int64)),
                         pa.array(ids[block.rows.start + row[starts]]),
                         pa.array((at[starts] - block.first[row[starts]]).astype(np.int32)),
-                        pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)).astype(np.int32)), halves),
+                        pa.ListArray.from_arrays(np.append(starts, len(at)).astype(np.int32), hashes.view(np.int64)),
                     ],
                     ["anchor", "doc_id", "start", "windows"],
                 )
@@ -158,7 +157,7 @@ def _repeated_by_run(runs: DataFrame, many: Column) -> DataFrame:
     """
     runs = runs.checkpoint()
     found = (
-        runs.mapInArrow(_count_windows, "anchor long, window int, first long, last long, texts long")
+        runs.mapInArrow(_count_windows, "anchor long, window long, first long, last long, texts long")
         .groupBy("anchor", "window").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("texts").alias("texts"))
         .where("first < last").withColumn("frequent", F.col("texts") > many).checkpoint()
     )
@@ -189,7 +188,7 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
         .groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("texts"))
         .where("first < last").select("anchor", "texts").checkpoint()
     )
-    runs = texts.mapInArrow(_runs(window, anchor), "anchor long, doc_id long, start int, windows array<int>")
+    runs = texts.mapInArrow(_runs(window, anchor), "anchor long, doc_id long, start int, windows array<long>")
     many = F.lit(docs.count() / COMMON)
     # One in COMMON documents has a few dozen anchors, so there are a few dozen times COMMON at most.
     common = F.broadcast(shared.where(F.col("texts") > many).select("anchor"))
