@@ -77,6 +77,18 @@ def test_near_duplicates_match_all_pairs(docs, size, percent):
     assert got == {i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
+def test_sketches_keep_all_pairs_at_the_threshold(spark):
+    rows = []
+    for pair in range(4000):  # 80 of 100 words in common
+        shared = " ".join(f"{pair}s{i}" for i in range(80))
+        rows += [(2 * pair + side, " ".join([shared, *(f"{pair}{'ab'[side]}{i}" for i in range(10))])) for side in (0, 1)]
+    schema = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, sketch array<long>"
+    signed = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(near_duplicates._signatures(1), schema)
+    pairs = signed.groupBy(F.expr("doc_id div 2")).agg(F.collect_list("sketch").alias("of"))
+    may_link = near_duplicates._may_link(F.col("of")[0], F.col("of")[1], 0.8)
+    assert pairs.where(may_link).count() == 4000
+
+
 @pytest.mark.parametrize("common", [1, 4, 1000])  # no anchor counts as common, some do, all do
 def test_repeated_passages_match_all_windows(docs, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "COMMON", common)

@@ -38,9 +38,10 @@ from transitlens.plans.workspace import ensure_checkpoint_dir
 BANDS, BAND_SAMPLES = 40, 8
 #: Samples that go into an odd sketch, those of the bands among them, and its 64-bit words.
 SKETCH_SAMPLES, SKETCH_WORDS = 480, 16
-#: A pair is compared in full if its estimated similarity is less than this below the
-#: threshold, about four standard errors.
-MARGIN = 0.065
+#: A pair is compared in full unless its sketches differ in so many standard deviations more
+#: bits than those of a pair at the threshold do on average. That sets aside fewer than 1 in
+#: 10 million pairs at the threshold, far fewer than share no band.
+MARGIN = 5.5
 
 _FACTORS = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,10 +99,18 @@ def _signatures(size: int):
 
 
 def _may_link(one: Column, other: Column, similarity: float) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
+    """Whether two odd sketches differ in few enough bits.
+
+    At the given similarity, each sample differs with the same chance and then flips two bits
+    at random. ``one_bit`` and ``two_bits`` are the mean of the sign of a bit (-1 if it
+    differs) and of the product of two signs; they give the mean and variance of the count.
+    """
     bits = 64 * SKETCH_WORDS
-    apart = 2 * SKETCH_SAMPLES * (1 - similarity + MARGIN)
-    most = bits / 2 * (1 - math.exp(-2 * apart / bits))
+    one_bit, two_bits = (
+        (similarity + (1 - similarity) * (1 - 2 * n / bits) ** 2) ** SKETCH_SAMPLES for n in (1, 2)
+    )
+    variance = bits / 4 * (1 + (bits - 1) * two_bits - bits * one_bit**2)
+    most = bits / 2 * (1 - one_bit) + MARGIN * math.sqrt(variance)
     return sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_WORDS)) <= most
 
 
