@@ -172,6 +172,23 @@ def test_likeness_is_the_share_of_common_digests():
     assert fingerprints.likenesses(left, right).tolist() == pytest.approx([1, 0, 800 / 900, 1])
 
 
+def test_versions_give_the_passages_that_differ(docs):
+    texts = _texts()
+    for row in fingerprints.fingerprint_versions(docs).collect():
+        text, after = texts[row.doc_id] or "", texts[(row.doc_id + 1) % len(texts)] or ""
+        cut = len(text) // 4
+        own, edited = (set(fingerprints.passage_digests(t).view(np.int64).tolist()) for t in (text, text[: len(text) - cut] + after[:cut]))
+        assert (set(row.removed), set(row.added)) == (own - edited, edited - own)
+
+
+def test_stored_fingerprints_give_the_digests_that_differ():
+    digests = np.random.default_rng(2).integers(0, 2**63, 300).astype(np.uint64)
+    one, other, far = fingerprints.fingerprints([digests[:100], digests[2:101], digests[100:]])
+    removed, added = fingerprints.compare_fingerprints(one, other)
+    assert (removed.tolist(), added.tolist()) == (sorted(digests[:2].tolist()), [digests[100]])
+    assert fingerprints.compare_fingerprints(one, far) is None
+
+
 def test_nearest_vectors_match_all_products(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(0, 0.2, (700, 12))

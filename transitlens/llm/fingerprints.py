@@ -8,8 +8,9 @@ that holds a single digest gives it away, and removing it from its other cells u
 more. If the cells are too few for the differences, peeling stops early, and both texts
 are sketched again with four times as many.
 
-The number of differing passages and of all passages give the likeness exactly. Tables of
-many documents are laid end to end, so that each step of peeling serves all of them.
+The digests read this way are the passages that only one of the texts has, and their number
+and that of all passages give the likeness exactly. A stored fingerprint is such a table, so
+two of them can be compared without their texts as long as few passages differ. Tables of many documents are laid end to end, so that each step of peeling serves all of them.
 """
 
 from __future__ import annotations
@@ -68,11 +69,11 @@ class LookupTables:
             for at in places:
                 np.add.at(cells, at, values)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Take out every digest that can be read: how many of each owner, and whether
-        nothing is left in its table."""
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Take out every digest that can be read: the owner of each, the digest, and how often
+        it was added (1 or -1); and for each owner whether nothing is left in its table."""
         owners = len(self.counts) // self.cells
-        found = np.zeros(owners, np.int64)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         single = np.flatnonzero(np.abs(self.counts) == 1)
         while len(single):
             times = self.counts[single]
@@ -87,13 +88,13 @@ class LookupTables:
             owner, digests, times = owner[new], digests[new], times[new]
             if not len(owner):
                 break
-            np.add.at(found, owner, 1)
+            found.append((owner, digests, times))
             self.add(owner, digests, -times)
             touched = np.zeros(owners, bool)
             touched[owner] = True
             single = np.flatnonzero((np.abs(self.counts) == 1) & np.repeat(touched, self.cells))
         left = (self.counts != 0) | (self.sums != 0) | (self.checks != 0)
-        return found, ~left.reshape(owners, self.cells).any(1)
+        return *(np.concatenate(part) for part in zip(*found)), ~left.reshape(owners, self.cells).any(1)
 
 
 def _flat(digests: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,13 +106,26 @@ def fingerprints(digests: Sequence[np.ndarray]) -> list[str]:
     tables = LookupTables(len(digests), CELLS)
     owners, values = _flat(digests)
     tables.add(owners, values, np.ones(len(values), np.int64))
-    parts = np.stack([tables.counts.astype(np.uint64), tables.sums]).reshape(2, -1, CELLS).swapaxes(0, 1)
+    parts = np.stack([tables.counts.astype(np.uint64), tables.sums, tables.checks]).reshape(3, -1, CELLS).swapaxes(0, 1)
     return [part.astype(">u8").tobytes().hex() for part in parts]
 
 
-def likenesses(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-    """Share of the digests of ``left[i]`` and ``right[i]`` that both have; 1 for two empty sets."""
-    apart = np.zeros(len(left), np.int64)
+def compare_fingerprints(one: str, other: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """The digests that only the text of ``one`` has, and those that only the other has.
+
+    None if more passages differ than can be read from the cells of a fingerprint.
+    """
+    parts = [np.frombuffer(bytes.fromhex(f), ">u8").astype(np.uint64).reshape(3, CELLS) for f in (one, other)]
+    tables = LookupTables(1, CELLS)
+    counts, tables.sums, tables.checks = parts[0] - parts[1]
+    tables.counts = counts.view(np.int64)
+    _, digests, times, whole = tables.peel()
+    return (np.sort(digests[times == 1]), np.sort(digests[times == -1])) if whole[0] else None
+
+
+def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each ``i``, the digests that only ``left[i]`` has, and those that only ``right[i]`` has."""
+    only_left, only_right = ([np.zeros(0, np.uint64)] * len(left) for _ in range(2))
     open_pairs, cells = np.arange(len(left)), CELLS
     while len(open_pairs):
         # As many cells as one side has more digests than the other are needed in any case.
@@ -121,15 +135,33 @@ def likenesses(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nd
         for side, times in ((left, 1), (right, -1)):
             owners, values = _flat([side[i] for i in pairs])
             tables.add(owners, values, np.full(len(values), times))
-        found, whole = tables.peel()
-        apart[pairs] = found
+        owner, digests, times, whole = tables.peel()
+        order = np.lexsort((digests, owner))
+        owner, digests, times = owner[order], digests[order], times[order]
+        for only, sign in ((only_left, 1), (only_right, -1)):
+            ends = np.searchsorted(owner[times == sign], np.arange(len(pairs) + 1))
+            values = digests[times == sign]
+            for i, start, end in zip(pairs, ends, ends[1:]):
+                only[i] = values[start:end]
         open_pairs = np.concatenate([open_pairs[~tried], pairs[~whole]])
         cells *= 4
+    return only_left, only_right
+
+
+def _shares(
+    left: Sequence[np.ndarray], right: Sequence[np.ndarray], only_left: Sequence[np.ndarray], only_right: Sequence[np.ndarray]
+) -> np.ndarray:
+    apart = np.array([len(a) + len(b) for a, b in zip(only_left, only_right)])
     total = np.array([len(a) + len(b) for a, b in zip(left, right)])
     shared = (total - apart) / 2
     return np.where(total > 0, shared / np.maximum(shared + apart, 1), 1.0)
 
 
+def likenesses(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """Share of the digests of ``left[i]`` and ``right[i]`` that both have; 1 for two empty sets."""
+    return _shares(left, right, *differences(left, right))
+
+
 class _Document(NamedTuple):
     doc_id: int | None
     text: str
@@ -143,6 +175,7 @@ def _compare(documents: list[_Document], following: list[_Document], id_type: pa
         cut = len(here.text) // 4
         edited.append(here.text[: len(here.text) - cut] + after.text[:cut])
     own, changed = [d.digests for d in documents], [passage_digests(text) for text in edited]
+    removed, added = differences(own, changed)
     return pa.RecordBatch.from_arrays(
         [
             pa.array([d.doc_id for d in documents], id_type),
@@ -150,10 +183,11 @@ def _compare(documents: list[_Document], following: list[_Document], id_type: pa
             pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
             pa.array(fingerprints(own)),
             pa.array(fingerprints(changed)),
-            pa.array(likenesses(own, changed)),
+            *(pa.array([d.view(np.int64) for d in side], pa.list_(pa.int64())) for side in (removed, added)),
+            pa.array(_shares(own, changed, removed, added)),
             pa.array(likenesses(own, [d.digests for d in following])),
         ],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "removed", "added", "near_edited", "near_next"],
     )
 
 
@@ -191,12 +225,14 @@ def _block_of(bounds: list[int]):
 
 
 def fingerprint_versions(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
+    """``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, removed, added, near_edited, near_next``.
 
     The edited text of a document has its last quarter (rounded down to whole characters)
     replaced by as many characters from the start of the next document, or all it has.
     Next is by ascending ``doc_id`` (an integer), null ids first, rows with the same id in
-    the order of a hash of their texts, and after the last comes the first. ``near_edited``
+    the order of a hash of their texts, and after the last comes the first. ``removed`` and
+    ``added`` are the digests of the passages that only the document or only its edited text
+    has, as signed integers. ``near_edited``
     and ``near_next`` say which share of its passages a document has in common with its
     edited text and with the next document.
 
@@ -233,6 +269,6 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     in_order = placed.repartitionById(wanted, F.col("block")).sortWithinPartitions("block", "closing", "doc_id", "tie")
     schema = (
         f"doc_id {id_type}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
+        "removed array<long>, added array<long>, near_edited double, near_next double"
     )
     return in_order.select("doc_id", "closing", "text").mapInArrow(_compare_in_order, schema)
