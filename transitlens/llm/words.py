@@ -62,12 +62,22 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
+class RunHashes:
+    """Hashes of runs of ``values``, each from two prefix sums."""
+
+    def __init__(self, values: np.ndarray):
+        up, self._down = _Powers.get(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[:-1], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of ``values[s:e]`` for every pair of ``starts`` and ``ends``."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[s:e]`` for every pair of ``starts`` and ``ends``."""
-    up, down = _Powers.get(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return RunHashes(values).of(starts, ends)
 
 
 def distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
