@@ -89,6 +89,27 @@ def test_sketches_keep_all_pairs_at_the_threshold(spark):
     assert pairs.where(may_link).count() == 4000
 
 
+def test_few_pairs_of_a_large_group_below_the_threshold_are_compared(spark, monkeypatch):
+    draw, compared = random.Random(6), []
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(240):  # pairs have about 78% of their runs in common
+        words = list(base)
+        for at in draw.sample(range(150), 3):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    confirm = near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda docs, pairs, *rest: compared.append(pairs.count()) or confirm(docs, pairs, *rest))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    sets = [_shingles(t, 3) for _, t in rows]
+    links = [(a, b) for b in range(240) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    part = list(range(240))
+    for a, b in links:
+        part = [min(part[a], part[b]) if p in (part[a], part[b]) else p for p in part]
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(part))
+    assert sum(compared) < 240 * 12
+
+
 @pytest.mark.parametrize("common", [1, 4, 1000])  # no anchor counts as common, some do, all do
 def test_repeated_passages_match_all_windows(docs, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "COMMON", common)

@@ -16,7 +16,10 @@ Large groups need no pair for every two members:
    group is joined into one component.
 3. Where a bucket still holds several components, the members outside its largest one are
    compared with all members of other components. Every pair in a bucket has then been
-   compared or lies in one component, so no link between components is missed.
+   compared or lies in one component, so no link between components is missed. In a large
+   group many pairs are just below the threshold, where samples can't tell. These members
+   therefore get an odd sketch of their whole set, which has no error of sampling and leaves
+   hardly any pair to be compared in full that isn't linked.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ SKETCH_SAMPLES, SKETCH_WORDS = 480, 16
 #: 10 million pairs at the threshold, far fewer than share no band.
 MARGIN = 5.5
 
+#: 64-bit words of the odd sketch of a whole set.
+SET_SKETCH_WORDS = 32
+
 _FACTORS = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -58,6 +64,11 @@ def shingles(block: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct(np.concatenate([block.row_of_word()[at], short]), np.concatenate([hashes, whole]))
 
 
+def _lists(values: np.ndarray) -> pa.Array:
+    flat = pa.array(values.ravel().view(np.int64))
+    return pa.FixedSizeListArray.from_arrays(flat, values.shape[1]).cast(pa.list_(pa.int64()))
+
+
 def _signatures(size: int):
     """Task that reduces ``doc_id, text`` to shingle count, set digest, band keys and odd sketch."""
 
@@ -81,17 +92,13 @@ def _signatures(size: int):
             sketch[np.arange(len(count)), word[:, i]] ^= flag[:, i]
         return count, *digests, bands, sketch
 
-    def lists(values: np.ndarray) -> pa.Array:
-        flat = pa.array(values.ravel().view(np.int64))
-        return pa.FixedSizeListArray.from_arrays(flat, values.shape[1]).cast(pa.list_(pa.int64()))
-
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch["text"], lower=True):
                 count, one, two, bands, sketch = reduce_block(block)
                 ids = batch["doc_id"].slice(block.rows.start, len(block.rows))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(count), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists(bands), lists(sketch)],
+                    [ids, pa.array(count), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), _lists(bands), _lists(sketch)],
                     ["doc_id", "n_shingles", "digest", "digest2", "bands", "sketch"],
                 )
 
@@ -114,6 +121,37 @@ def _may_link(one: Column, other: Column, similarity: float) -> Column:
     return sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SKETCH_WORDS)) <= most
 
 
+def _set_sketches(size: int):
+    """Task that turns ``doc_id, text`` into the odd sketch of all shingles of each text."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch["text"], lower=True):
+                row, terms = shingles(block, size)
+                bit = mix(terms) % np.uint64(64 * SET_SKETCH_WORDS)
+                sketch = np.zeros((len(block.rows), SET_SKETCH_WORDS), np.uint64)
+                np.bitwise_xor.at(sketch, (row, (bit // np.uint64(64)).astype(int)), np.uint64(1) << (bit % np.uint64(64)))
+                ids = batch["doc_id"].slice(block.rows.start, len(block.rows))
+                yield pa.RecordBatch.from_arrays([ids, _lists(sketch)], ["id", "set_sketch"])
+
+    return reduce
+
+
+def _sets_may_link(one: Column, other: Column, similarity: float) -> Column:
+    """Whether the sketches of two whole sets (``n_shingles, set_sketch``) differ in few enough bits.
+
+    Each shingle that only one set has flips a bit at random. At the given similarity there are
+    ``apart`` of them, which gives the mean and variance of the bits that differ.
+    """
+    bits = 64 * SET_SKETCH_WORDS
+    apart = (one["n_shingles"] + other["n_shingles"]) * ((1 - similarity) / (1 + similarity))
+    one_bit, two_bits = (F.pow(F.lit(1 - 2 * n / bits), apart) for n in (1, 2))
+    variance = bits / 4 * (1 + (bits - 1) * two_bits - bits * one_bit * one_bit)
+    most = bits / 2 * (1 - one_bit) + MARGIN * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1e-6
+    one, other = one["set_sketch"], other["set_sketch"]
+    return sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(SET_SKETCH_WORDS)) <= most
+
+
 def _sets(size: int):
     """Task that turns ``doc_id, text`` into the sorted shingle hashes of each text."""
 
@@ -129,6 +167,10 @@ def _sets(size: int):
     return collect
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").select(F.col("id").alias("doc_id"), "text")
+
+
 def _confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets have at least ``percent`` of their union in common."""
 
@@ -142,8 +184,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").select(F.col("id").alias("doc_id"), "text")
-    sets = texts.mapInArrow(_sets(size), "id long, shingles binary").checkpoint()
+    sets = _texts_of(docs, ids).mapInArrow(_sets(size), "id long, shingles binary").checkpoint()
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
@@ -206,7 +247,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("bucket", "component", (F.col("component") != F.col("largest")).alias("outside"))
         .checkpoint()
     )
-    open_members = placed.join(split, ["bucket", "component"]).join(classes.select("id", "bands", "sketch"), "id").checkpoint()
+    open_members = placed.join(split, ["bucket", "component"]).checkpoint()
+    # An id whose rows hold several texts may have several sketches here; all are tried.
+    set_sketches = _texts_of(docs, open_members.select("id").distinct()).mapInArrow(
+        _set_sketches(size), "id long, set_sketch array<long>"
+    ).distinct()
+    open_members = open_members.join(classes.select("id", "bands", "n_shingles"), "id").join(set_sketches, "id").checkpoint()
     one, other = open_members.where("outside").alias("one"), open_members.alias("other")
     same = F.zip_with("one.bands", "other.bands", lambda x, y: x == y)
     first_shared = F.array_position(same, F.lit(True)) - 1
@@ -215,7 +261,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         (F.col("one.bucket") == F.col("other.bucket"))
         & (F.col("one.component") != F.col("other.component"))
         & (~F.col("other.outside") | (F.col("one.id") < F.col("other.id")))
-        & _may_link(F.col("one.sketch"), F.col("other.sketch"), percent / 100)
+        & _sets_may_link(*(F.struct(f"{side}.n_shingles", f"{side}.set_sketch") for side in ("one", "other")), percent / 100)
         & (F.col("one.band") == first_shared),  # else the pair would come from every shared bucket
     )
     rest = crossing.select(
