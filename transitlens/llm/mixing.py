@@ -138,7 +138,7 @@ def repeat_documents(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay once.
     """
-    copies = mix_sources(docs).where("doc_id is not null").select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("_copies"))
-    joined = docs.join(copies.withColumnRenamed("copies", "_copies"), F.col("doc_id") == F.col("_id"), "left")
-    return joined.where(times > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias("_copy")).select(docs.columns)
+    copies = mix_sources(docs).where("doc_id is not null").select("doc_id", "copies").dropDuplicates(["doc_id"])
+    joined = docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    times = F.when(F.col("doc.doc_id").isNull(), 1).otherwise(F.col("copies"))
+    return joined.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times)).alias("copy")).select("doc.*")

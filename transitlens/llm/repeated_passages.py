@@ -179,7 +179,7 @@ def _repeated_by_run(runs: DataFrame, many: Column) -> DataFrame:
 
 
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
-    """Add ``cut``, a struct of ``n_words, n_removed, kept``, to every row."""
+    """Every row as a struct ``doc``, and ``cut``, a struct of ``n_words, n_removed, kept``."""
     ensure_checkpoint_dir(docs.sparkSession)
     anchor = max(1, window * ANCHOR // WINDOW)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
@@ -195,9 +195,8 @@ def _with_cuts(docs: DataFrame, window: int) -> DataFrame:
     in_place = _repeated_in_place(runs.join(common, "anchor", "left_anti").join(shared, "anchor"))
     repeated = in_place.select("doc_id", F.array("start").alias("starts")).union(_repeated_by_run(runs.join(common, "anchor"), many))
     covered = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    starts = covered.select(F.col("doc_id").alias("_id"), F.col("starts").alias("_starts"))
-    joined = docs.join(starts, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select(*docs.columns, _cut(window)("text", "_starts").alias("cut"))
+    joined = docs.select(F.struct("*").alias("doc")).join(covered, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    return joined.select("doc", _cut(window)("doc.text", "starts").alias("cut"))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -212,9 +211,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     without an id. Rows with the same id count as one document, and passages are removed from
     each of them. An empty table gives an empty result.
     """
-    cut = F.col("cut")
-    text = F.when(cut["n_removed"] > 0, cut["kept"]).otherwise(F.col("text"))
-    return _with_cuts(docs, window).select(*[text.alias(c) if c == "text" else c for c in docs.columns])
+    cut, doc = F.col("cut"), F.col("doc")
+    text = F.when(cut["n_removed"] > 0, cut["kept"]).otherwise(doc["text"])
+    return _with_cuts(docs, window).select(*[(text if c == "text" else doc[c]).alias(c) for c in docs.columns])
 
 
 def kept_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -224,5 +223,5 @@ def kept_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     gives the digest of the kept ones, joined by single spaces. A null text has no words.
     """
     return _with_cuts(docs.select("doc_id", "text"), window).select(
-        "doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256")
+        "doc.doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256")
     )

@@ -218,5 +218,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`score_toxicity` doesn't predict toxic, with all columns."""
+    """The rows of ``docs`` that :func:`score_toxicity` doesn't predict toxic, with all columns.
+
+    Null and empty texts are scored like others, by a model that finds no term in them.
+    """
     return docs.where(toxicity_column(fit_toxicity(docs, labels), F.col("text")) < THRESHOLD)
