@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from transitlens.operators.assemble import append_to_routes
 from transitlens.functions import classes as C
 from transitlens.operators import approx as approx_ops
+from transitlens.operators import nearest, pagerank, spanning, transfers
 from transitlens.operators import components as component_ops
 from transitlens.operators import connectivity as conn_ops
 from transitlens.operators import graph as graph_ops
+from transitlens.operators import lines as line_ops
 from transitlens.operators import paths as path_ops
 from transitlens.operators import quality as quality_ops
 from transitlens.operators import routes as route_ops
@@ -25,6 +27,7 @@ from transitlens.operators.numbering import preview
 from transitlens.plans import jobs, summary
 from transitlens.plans.workspace import run_dir
 from transitlens.sources import tables
+from transitlens.sources.type_inference import infer_column_types
 from transitlens.streaming import route_stream
 
 
@@ -479,6 +482,49 @@ def routes_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_route_files(spark, lines, run_dir(spark, "routes_csv_ingest"))
 
 
+def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column types that the values of each exported CSV file suggest, to spot damaged exports."""
+    kinds = {"stops": tables.read_stop_file_lines(spark, data_dir), "routes": tables.read_route_file_lines(spark, data_dir)}
+    found = [infer_column_types(lines).select(F.lit(kind).alias("source"), "*") for kind, lines in kinds.items()]
+    return found[0].unionByName(found[1])
+
+
+# Links and importance ----------------------------------------------------------------
+
+
+def suggested_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every isolated stop, the nearest well-connected stop to link it to."""
+    return nearest.suggested_links(*_network(spark, data_dir))
+
+
+def hub_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest bus rides from the main hub to every stop that can be reached."""
+    return transfers.hub_transfers(*_network(spark, data_dir))
+
+
+def critical_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links whose loss would cut stops off, and how many stops each would cut off."""
+    return spanning.critical_links(tables.read_routes(spark, data_dir))
+
+
+def backbone_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest links that keep all connected stops connected, at the least total travel time."""
+    return spanning.backbone_links(tables.read_routes(spark, data_dir))
+
+
+def stop_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every stop from the whole pattern of links."""
+    return pagerank.stop_pagerank(*_network(spark, data_dir))
+
+
+# Bus lines -------------------------------------------------------------------------
+
+
+def line_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered stop sequences of each bus line, put together from its hops."""
+    return line_ops.line_sequences(tables.read_line_hops(spark, data_dir))
+
+
 # Streaming -------------------------------------------------------------------------
 
 

@@ -71,7 +71,7 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _clean_line(line: Column, line_no: Column) -> Column:
+def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a leading byte-order mark on line 1."""
     no_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     has_bom = (line_no == 1) & no_cr.startswith("\ufeff")
@@ -104,7 +104,7 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
     The work is staged in successive projections -- split, pick and unquote each
     field once, then check and convert -- so no field is parsed twice."""
     names = [r.name for r in rules]
-    cleaned = lines.select("file_name", "line_no", "line", _clean_line(F.col("line"), F.col("line_no")).alias("text"))
+    cleaned = lines.select("file_name", "line_no", "line", clean_line(F.col("line"), F.col("line_no")).alias("text"))
 
     header_fields = F.transform(split_fields(F.col("text")), lambda f: F.lower(F.trim(unquote(F.trim(f)))))
     expected = F.array(*[F.lit(n) for n in sorted(names)])

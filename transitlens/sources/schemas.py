@@ -38,6 +38,16 @@ ROUTE_BATCHES = T.StructType(
     ]
 )
 
+LINE_HOPS = T.StructType(
+    [
+        T.StructField("hop_id", T.LongType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("from_stop", T.LongType()),
+        T.StructField("to_stop", T.LongType()),
+        T.StructField("travel_time", T.IntegerType()),
+    ]
+)
+
 FILE_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

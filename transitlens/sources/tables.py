@@ -40,6 +40,11 @@ def read_route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "route_batches", schemas.ROUTE_BATCHES)
 
 
+def read_line_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hops of whole bus lines."""
+    return read_table(spark, data_dir, "line_hops", schemas.LINE_HOPS)
+
+
 def read_stop_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of exported stops files."""
     return read_table(spark, data_dir, "stop_file_lines", schemas.FILE_LINES)
