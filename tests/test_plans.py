@@ -44,6 +44,8 @@ def test_no_whole_table_single_partition_window(spark, small_dir):
                 assert "_part" in line or "_rows" in line, line
 
 
-def test_unknown_stop_lookup_is_one_anti_join(spark, small_dir):
+def test_unknown_stops_are_joined_to_routes_as_they_are(spark, small_dir):
+    """Spark splits the rows of a hot stop only if neither side of the join is an aggregate."""
     plan = plan_of(q.routes_to_unknown_stops(spark, small_dir))
-    assert plan.count("LeftAnti") == 1
+    join = plan[re.search(r"\w*Join", plan).start():]
+    assert "FileScan parquet" in join and "Scan ExistingRDD" in join and "Aggregate" not in join

@@ -45,6 +45,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
+    # Large-star has just linked each node to a few smallest ones only, so none is hot here.
     smallest = edges.groupBy("v").agg(F.min("u").alias("m"))
     joined = edges.join(smallest, "v").where(F.col("u") != F.col("m"))
     moved = joined.select(F.col("m").alias("u"), F.col("u").alias("v"))

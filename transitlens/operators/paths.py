@@ -10,12 +10,10 @@ on the sf0.1 test network).
 
 Parallel hops between the same two stops are reduced to the cheapest first and the
 result is checkpointed once. It stays spread by stop pair rather than by source
-stop, so a hub's many hops do not pile up in one partition. The job that
-checkpoints a round also counts the next frontier (an observed metric): a frontier
-below a fixed row bound is broadcast, so the hops are read in place without a shuffle; a larger one
-is joined by shuffling both sides, and adaptive execution splits a hub's skewed
-partition. The state is checkpointed
-(reliably, in the shared checkpoint folder) every round to keep the lineage short.
+stop, so a hub's many hops do not pile up in one partition; where they are joined to
+the frontier, adaptive execution splits them. A round writes only the times it has
+improved, to a table in the shared folder, and counts them in the same job. What is
+known of a stop is its least time over all rounds.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from transitlens.operators import connectivity as conn_ops
-from transitlens.plans.workspace import ensure_checkpoint_dir
+from transitlens.plans.workspace import ensure_checkpoint_dir, run_dir
 
 
 def usable_hops(routes: DataFrame) -> DataFrame:
@@ -43,45 +41,35 @@ def usable_hops(routes: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint_state(state: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the state and, from the same job, count its fresh rows."""
-    seen = Observation()
-    saved = state.observe(seen, F.count_if("fresh").alias("fresh")).checkpoint()
-    return saved, int(seen.get["fresh"])
-
-
 def least_travel_times(sources: DataFrame, routes: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
     """``stop_id, min_travel_time`` for every stop reachable from the stops in
-    ``sources`` (column ``stop_id``; normally one row), sources included with 0.
-
-    The state is one table ``node, d, fresh``: the best known time of every
-    reached stop and whether it improved in the last round. A round relaxes the
-    hops leaving fresh stops and merges the candidates with a full outer join;
-    the new state is checkpointed, which runs the round and cuts the lineage."""
-    ensure_checkpoint_dir(routes.sparkSession)
+    ``sources`` (column ``stop_id``; normally one row), sources included with 0."""
+    spark = routes.sparkSession
+    ensure_checkpoint_dir(spark)
     hops = usable_hops(routes).checkpoint()
+    folder, written = run_dir(spark, "least_travel_times"), []
 
-    state, size = _checkpoint_state(
-        sources.select(
-            F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d"), F.lit(True).alias("fresh")
-        ).distinct()
-    )
-    rounds = 0
+    def save(times: DataFrame) -> tuple[DataFrame, int]:
+        seen, path = Observation(), f"{folder}/{len(written)}"
+        times.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        written.append(path)
+        return spark.read.schema(times.schema).parquet(path), seen.get["rows"]
+
+    def known() -> DataFrame:
+        return spark.read.schema(frontier.schema).parquet(*written).groupBy("node").agg(F.min("d").alias("d"))
+
+    frontier, size = save(sources.select(F.col("stop_id").alias("node"), F.lit(0).cast("long").alias("d")).distinct())
     while size > 0:
-        frontier = state.where("fresh").select("node", "d")
-        cand = (
+        if max_rounds is not None and len(written) > max_rounds:
+            raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
+        reached = (
             frontier.join(hops, frontier["node"] == hops["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min(F.col("d") + F.col("cost")).alias("nd"))
         )
-        merged = state.select("node", "d").join(cand, "node", "full")
-        improved = F.col("nd").isNotNull() & (F.col("d").isNull() | (F.col("nd") < F.col("d")))
-        next_state = merged.select("node", F.least("d", "nd").alias("d"), improved.alias("fresh"))
-        state, size = _checkpoint_state(next_state)
-        rounds += 1
-        if max_rounds is not None and rounds >= max_rounds and size > 0:
-            raise RuntimeError(f"shortest paths did not settle in {max_rounds} rounds")
-    return state.select(F.col("node").alias("stop_id"), F.col("d").alias("min_travel_time"))
+        better = reached.join(known(), "node", "left").where(F.col("d").isNull() | (F.col("nd") < F.col("d")))
+        frontier, size = save(better.select("node", F.col("nd").alias("d")))
+    return known().select(F.col("node").alias("stop_id"), F.col("d").alias("min_travel_time"))
 
 
 def hub_travel_times(stops: DataFrame, routes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Everything is assembled from one-row aggregates. Aggregates over the same input
 are fused into one ``agg`` (stop count, degree statistics and class counts all
 come from one pass over the connectivity table; route count, distinct buses, the
 busiest bus and travel-time statistics all come from one per-bus aggregate), and
-the one-row results are attached to each other as scalar subqueries
+the one-row results are attached to each other by joins
 (``single_row.attach``). The main hub and the most active bus may be missing
 (empty input); they then give NULL values.
 """

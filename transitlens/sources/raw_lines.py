@@ -10,7 +10,7 @@ file is parsed against a declared schema:
   rejected; columns are then matched by name;
 * blank data lines are skipped;
 * fields split on commas outside double quotes; surrounding quotes are removed and
-  doubled quotes become one; a line whose quoting does not parse is rejected;
+  doubled quotes become one; a quote left open runs to the end of the line;
 * each field is checked against its column type (integers must fit their width,
   coordinates must be plain decimal numbers); empty fields are NULL.
 
@@ -126,7 +126,6 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
         "line_no",
         "line",
         good_header.alias("_header_ok"),
-        (F.array_join("fields", ",") == F.col("text")).alias("_quoting_ok"),
         (F.size("fields") == len(names)).alias("_count_ok"),
         *[
             unquote(F.try_element_at("fields", F.array_position(F.col("header"), F.lit(r.name)).cast("int"))).alias(r.name)
@@ -134,18 +133,17 @@ def parse_file_lines(lines: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFra
         ],
     )
     trimmed = shape.select(
-        "file_name", "line_no", "line", "_header_ok", "_quoting_ok", "_count_ok",
+        "file_name", "line_no", "line", "_header_ok", "_count_ok",
         *[(F.col(r.name) if r.kind == "text" else F.trim(F.col(r.name))).alias(r.name) for r in rules],
     )
     checks = [_check_and_value(F.col(r.name), r.kind) for r in rules]
     checked = trimmed.select(
-        "file_name", "line_no", "line", "_header_ok", "_quoting_ok", "_count_ok",
+        "file_name", "line_no", "line", "_header_ok", "_count_ok",
         *[ok.alias(f"_ok_{r.name}") for r, (ok, _) in zip(rules, checks)],
         *[value.alias(r.name) for r, (_, value) in zip(rules, checks)],
     )
     reason = (
         F.when(~F.col("_header_ok"), F.lit("bad header"))
-        .when(~F.col("_quoting_ok"), F.lit("bad quoting"))
         .when(~F.col("_count_ok"), F.lit("wrong field count"))
     )
     for r in rules:
