@@ -236,6 +236,23 @@ def test_training_order_round_trip(spark, docs):
         assert words.decode(ids.astype("<u4").tobytes()).decode() == (_texts()[r.doc_id] or "")
 
 
+def test_slots_of_ids_that_span_all_bigints(spark, tmp_path):
+    ids = [-(1 << 63), -5, 0, 7, (1 << 63) - 1, None]
+    rows = spark.createDataFrame([(i, "text") for i in ids], "doc_id long, text string")
+    places = training_order.write_training_order(rows, run_dir(spark, "wide_ids"), RANKS, shards=2).collect()
+    assert {r.doc_id for r in places} == set(ids) and sorted(r.slot for r in places) == list(range(6))
+    wide = tmp_path / "ranks"
+    wide.write_text("YQ== 0\nYg== 70000\n")
+    with pytest.raises(ValueError, match="70000"):
+        training_order.write_training_order(rows, str(tmp_path), str(wide))
+
+
+def test_slots_are_a_keyed_permutation():
+    for size in (1, 2, 5, 1000):
+        one, other = (training_order.slots(np.arange(size), size, key).tolist() for key in (1, 2))
+        assert sorted(one) == sorted(other) == list(range(size)) and (one != other or size < 1000)
+
+
 def test_classifiers_on_held_out_documents(spark):
     # "grumbleword" stands in for an insult; poor texts shout.
     draw = random.Random(3)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm.byte_bpe import vocabulary
 from transitlens.llm.words import mix
+from transitlens.operators.numbering import number_rows
 
 #: Token ids of a record, each as a little-endian unsigned 16-bit integer.
 RECORD_IDS = 1024
@@ -109,13 +110,24 @@ def write_training_order(
     as many shards as shuffle partitions unless ``shards`` says otherwise; one whose range has
     no documents has no file.
 
-    ``doc_id`` is an integer. Null ids come last, all in the slot behind the others; rows that
+    ``doc_id`` is an integer. Ids that span more than 2^62 are numbered first, so that slots stay
+    bigints. Ids of tokens that don't fit 16 bits are an error. Null ids come last, all in the slot behind the others; rows that
     share a slot follow one another by their texts. A null or empty text is only a separator.
     An empty table writes no shards. Further columns are left out.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least, most = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    with open(rank_path, "rb") as file:
+        content = file.read()
+    most_id = max(separator, *(int(line.split()[1]) for line in content.splitlines() if line.strip()))
+    if most_id >= 1 << 16:
+        raise ValueError(f"token id {most_id} doesn't fit the 16 bits that records have for each")
+    docs = docs.select("doc_id", "text", F.col("doc_id").cast("long").alias("place"))
+    least, most = docs.agg(F.min("place"), F.max("place")).first()
+    if most is not None and most - least >= 1 << 62:
+        numbers = number_rows(docs.select(F.col("place").alias("id")).dropna().distinct(), [F.asc("id")], name="number")
+        docs = docs.join(numbers, F.col("place") == F.col("id"), "left").select("doc_id", "text", F.col("number").alias("place"))
+        least, most = 1, numbers.count()
     size = most - least + 1 if most is not None else 1
 
     @F.pandas_udf("long")
@@ -124,12 +136,11 @@ def write_training_order(
         places[known] = slots(ids[known].astype("int64").to_numpy() - (least or 0), size, key)
         return pd.Series(places)
 
-    with open(rank_path, "rb") as file:
-        rank_file = spark.sparkContext.broadcast(file.read())
+    rank_file = spark.sparkContext.broadcast(content)
     system, path = pyarrow.fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     ordered = (
-        docs.select("doc_id", "text", slot("doc_id").alias("slot"))
+        docs.select("doc_id", "text", slot("place").alias("slot"))
         .withColumn("shard", F.expr(f"cast(slot div {size // shards + 1} as int)"))
         .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot", "text")
     )
