@@ -20,6 +20,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at a time; the arrays for a block take about 40 times as much.
 BLOCK_BYTES = 1 << 20
+#: Texts handled at a time, since some results take a few kilobytes a text, however short it is.
+BLOCK_ROWS = 2048
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -127,7 +129,7 @@ class Words:
 
 
 def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separators: np.ndarray = SPACES) -> Iterator[Words]:
-    """The words of a string column, in blocks of about ``BLOCK_BYTES`` of text.
+    """The words of a string column, in blocks of about ``BLOCK_BYTES`` and at most ``BLOCK_ROWS`` texts.
 
     A null counts as an empty text. With ``lower``, A to Z hash as a to z. ``separators``
     says of each byte value whether it ends a word.
@@ -143,6 +145,7 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separato
         row = 0
         while row < len(chunk):
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
+            stop = min(stop, row + BLOCK_ROWS)
             yield Words(data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row], range(at + row, at + stop), lower, separators)
             row = stop
         at += len(chunk)
