@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from transitlens.llm.words import Words, distinct, mix, run_hashes, word_blocks
 from transitlens.operators.components import component_edges
-from transitlens.plans.workspace import ensure_checkpoint_dir
+from transitlens.plans.workspace import ensure_checkpoint_dir, run_dir
 
 #: Bands and samples in each. Two sets with similarity 0.85 share no band in 3 of a million
 #: cases, with 0.8 in 6 of 10,000; a third document mostly links such a pair all the same.
@@ -168,6 +168,14 @@ def _sets(size: int):
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents with one of ``ids``.
+
+    The ids are written first, so that Spark knows their size when it plans the join: it sends few
+    ids to the texts instead of shuffling all texts.
+    """
+    path = run_dir(docs.sparkSession, "near_duplicates")
+    ids.distinct().write.parquet(path)
+    ids = docs.sparkSession.read.schema("id long").parquet(path)
     return docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi").select(F.col("id").alias("doc_id"), "text")
 
 
@@ -183,7 +191,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
                 linked.append(100 * shared >= percent * (len(one) + len(other) - shared))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     sets = _texts_of(docs, ids).mapInArrow(_sets(size), "id long, shingles binary").checkpoint()
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -249,7 +257,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     open_members = placed.join(split, ["bucket", "component"]).checkpoint()
     # An id whose rows hold several texts may have several sketches here; all are tried.
-    set_sketches = _texts_of(docs, open_members.select("id").distinct()).mapInArrow(
+    set_sketches = _texts_of(docs, open_members.select("id")).mapInArrow(
         _set_sketches(size), "id long, set_sketch array<long>"
     ).distinct()
     open_members = open_members.join(classes.select("id", "bands", "n_shingles"), "id").join(set_sketches, "id").checkpoint()
