@@ -82,6 +82,30 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = nodes.join(stars.select(F.col("v").alias("node"), F.col("u").alias("c")), "node", "left").select(
         "node", F.coalesce(F.col("c"), F.col("node")).alias("component_id")
     )
+    return with_sizes(labels)
+
+
+def merge_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component_id`` after ``links`` (columns ``a, b``) have joined known parts.
+
+    ``labels`` holds ``node, component_id`` for every node known before. Each known part
+    counts as one node here, so that only the new links are searched. An end of a link that
+    isn't known yet is a node of its own, also where the other end is missing."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).where(F.col("node").isNotNull()).distinct()
+    new = ends.join(labels, "node", "left_anti").select("node", F.col("node").alias("component_id"))
+    every = labels.unionByName(new).checkpoint()
+    named = links.dropna().distinct()
+    for end in ("a", "b"):
+        part = every.select(F.col("node").alias(end), F.col("component_id").alias(f"part_{end}"))
+        named = named.join(part, end)
+    joined = component_edges(named.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    moved = joined.select(F.col("v").alias("component_id"), F.col("u").alias("into"))
+    return every.join(moved, "component_id", "left").select("node", F.coalesce("into", "component_id").alias("component_id"))
+
+
+def with_sizes(labels: DataFrame) -> DataFrame:
+    """``node, component_id, component_size`` from ``node, component_id``."""
+    # Written out first, since Spark splits the rows of a large part only then.
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 

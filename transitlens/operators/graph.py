@@ -153,3 +153,40 @@ def map_nodes(stops: DataFrame, routes: DataFrame) -> DataFrame:
         C.node_size("total_connections").alias("node_size"),
         C.accessibility_color("total_connections").alias("node_color"),
     )
+
+
+#: Deepest zoom level of the map tiles, and the latitude (degrees) where the square world map ends.
+TILE_ZOOM = 14
+_MAP_END = 85.0511
+
+
+def map_tiles(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """The network map summed up in square Web Mercator tiles, for networks too large to draw.
+
+    ``zoom, tile_x, tile_y, stop_count, isolated_stops, main_stop`` for every tile with stops
+    from zoom 0 (the whole world) to ``TILE_ZOOM``; the main stop has the most connections,
+    ties to the smallest id. Stops without a usable position (missing, out of range, or 0, 0)
+    are left out. Stops are summed up once, at the deepest level; the tiles above add up those."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    placed = lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
+    phi = F.radians(F.greatest(F.lit(-_MAP_END), F.least(F.lit(_MAP_END), lat)))
+    side = 1 << TILE_ZOOM
+    x = F.least(F.floor(side * (lon + 180) / 360), F.lit(side - 1))
+    y = F.floor(side * (1 - F.log(F.tan(phi) + 1 / F.cos(phi)) / F.pi()) / 2)
+    deepest = (
+        node_table(stops, routes).where(placed)
+        .groupBy(x.alias("x"), y.alias("y"))
+        .agg(
+            F.count(F.lit(1)).alias("stop_count"),
+            F.count_if(C.accessibility("total_connections") == "isolated").alias("isolated_stops"),
+            F.min(F.struct((-F.col("total_connections")).alias("rank"), "stop_id")).alias("main"),
+        )
+    )
+    levels = F.explode(F.sequence(F.lit(0), F.lit(TILE_ZOOM))).alias("zoom")
+    up = f"cast({TILE_ZOOM} - zoom as int)"
+    return (
+        deepest.select("*", levels)
+        .groupBy("zoom", F.expr(f"cast(shiftright(x, {up}) as int)").alias("tile_x"), F.expr(f"cast(shiftright(y, {up}) as int)").alias("tile_y"))
+        .agg(F.sum("stop_count").alias("stop_count"), F.sum("isolated_stops").alias("isolated_stops"), F.min("main").alias("main"))
+        .select("zoom", "tile_x", "tile_y", "stop_count", "isolated_stops", F.col("main.stop_id").alias("main_stop"))
+    )

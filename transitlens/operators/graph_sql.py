@@ -84,3 +84,22 @@ SELECT (SELECT COUNT(*) FROM (
             SELECT DISTINCT from_stop, to_stop FROM routes
             WHERE from_stop IS NOT NULL AND to_stop IS NOT NULL)) AS edge_count
 """
+
+MAP_TILES = NODES_CTE + """,
+placed AS (
+    SELECT stop_id, total_connections, longitude,
+           radians(greatest(-85.0511, least(85.0511, latitude))) AS phi
+    FROM nodes
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+),
+tiled AS (
+    SELECT zoom::INTEGER AS zoom, stop_id, total_connections,
+           least(floor(pow(2, zoom) * (longitude + 180) / 360), pow(2, zoom) - 1)::INTEGER AS tile_x,
+           floor(pow(2, zoom) * (1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2)::INTEGER AS tile_y
+    FROM placed, range(15) AS levels(zoom)
+)
+SELECT zoom, tile_x, tile_y, count(*) AS stop_count,
+       count(*) FILTER (WHERE total_connections <= 2) AS isolated_stops,
+       first(stop_id ORDER BY total_connections DESC, stop_id) AS main_stop
+FROM tiled GROUP BY zoom, tile_x, tile_y
+"""

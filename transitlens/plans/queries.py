@@ -24,11 +24,11 @@ from transitlens.operators import paths as path_ops
 from transitlens.operators import quality as quality_ops
 from transitlens.operators import routes as route_ops
 from transitlens.operators.numbering import preview
-from transitlens.plans import jobs, summary
+from transitlens.plans import jobs, release, summary
 from transitlens.plans.workspace import run_dir
 from transitlens.sources import tables
 from transitlens.sources.type_inference import infer_column_types
-from transitlens.streaming import route_stream
+from transitlens.streaming import component_stream, route_stream
 
 
 def _network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -313,6 +313,11 @@ def map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.map_edges(tables.read_routes(spark, data_dir))
 
 
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops summed up in square map tiles at every zoom level."""
+    return graph_ops.map_tiles(*_network(spark, data_dir))
+
+
 def stop_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected part of every graph node, with the part's size."""
     return component_ops.stop_components(*_network(spark, data_dir))
@@ -460,6 +465,11 @@ def network_analysis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.network_analysis_export(spark, data_dir, run_dir(spark, "network_analysis_export"))
 
 
+def network_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all results of the analysis as one release; returns its manifest."""
+    return release.publish_release(*_network(spark, data_dir), run_dir(spark, "network_release"))
+
+
 def network_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number route batch rows into routes and export stops and routes; returns the routes written."""
     return jobs.network_dataset_build(spark, data_dir, run_dir(spark, "network_dataset_build"))
@@ -555,3 +565,11 @@ def streaming_travel_time_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return route_stream.running_travel_time_stats(
         spark, data_dir, run_dir(spark, "streaming_travel_time_stats"), file_glob=route_stream.ROUTE_BATCH_FILES
     )
+
+
+def streaming_stop_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected parts kept by a stream over route batch rows that join the known routes."""
+    return component_stream.update_stop_components(
+        spark, data_dir, *_network(spark, data_dir), run_dir(spark, "streaming_stop_components"),
+        file_glob=route_stream.ROUTE_BATCH_FILES,
+    )
