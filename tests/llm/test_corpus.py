@@ -189,8 +189,28 @@ def test_fingerprints_follow_the_text(docs):
 def test_likeness_is_the_share_of_common_digests():
     draw = np.random.default_rng(1)
     sets = [draw.integers(0, 2**63, n).astype(np.uint64) for n in (0, 1, 40, 900)]
-    left, right = [sets[0], sets[1], sets[3], sets[3]], [sets[0], sets[2], sets[3][100:], sets[3]]
-    assert fingerprints.likenesses(left, right).tolist() == pytest.approx([1, 0, 800 / 900, 1])
+    left, right = [sets[0], sets[1], sets[3], sets[3], sets[0]], [sets[0], sets[1][:0], sets[3][2:], sets[3], sets[3]]
+    got = fingerprints.likenesses(fingerprints.fingerprints(left), fingerprints.fingerprints(right))
+    assert got.tolist() == pytest.approx([1, 0, 898 / 900, 1, 0])
+
+
+@pytest.mark.parametrize("size", [30, 300, 30_000])
+def test_likeness_is_estimated_where_many_digests_differ(size):
+    draw = np.random.default_rng(size)
+    digests = draw.integers(0, 2**63, 2 * size).astype(np.uint64)
+    starts = range(0, size + 1, size // 10)
+    got = fingerprints.likenesses(
+        fingerprints.fingerprints([digests[:size]] * len(starts)), fingerprints.fingerprints([digests[s: s + size] for s in starts])
+    )
+    want = [(size - s) / (size + s) for s in starts]
+    assert np.abs(got - want).max() < 0.13 and abs(np.mean(got - want)) < 0.05
+
+
+def test_likeness_columns_follow_from_the_fingerprints(docs):
+    rows = sorted(fingerprints.fingerprint_versions(docs).collect(), key=lambda r: r.doc_id)
+    own = [r.fingerprint for r in rows]
+    assert [r.near_edited for r in rows] == fingerprints.likenesses(own, [r.edited_fingerprint for r in rows]).tolist()
+    assert [r.near_next for r in rows] == fingerprints.likenesses(own, own[1:] + own[:1]).tolist()
 
 
 def test_versions_give_the_passages_that_differ(docs):

@@ -8,9 +8,12 @@ that holds a single digest gives it away, and removing it from its other cells u
 more. If the cells are too few for the differences, peeling stops early, and both texts
 are sketched again with four times as many.
 
-The digests read this way are the passages that only one of the texts has, and their number
-and that of all passages give the likeness exactly. A stored fingerprint is such a table, so
-two of them can be compared without their texts as long as few passages differ. Tables of many documents are laid end to end, so that each step of peeling serves all of them.
+The digests read this way are the passages that only one of the texts has. A stored
+fingerprint holds a small table of this kind and a sample of the digests: the least hash in
+each of a fixed number of bins. Two fingerprints give the likeness of their texts on their
+own: exactly where few passages differ, since those can be peeled from the tables, and
+otherwise as the share of bins that agree. Tables of many documents are laid end to end, so
+that each step of peeling serves all of them.
 """
 
 from __future__ import annotations
@@ -33,10 +36,14 @@ from transitlens.llm.words import mix
 _PASSAGE = re.compile(r"[^\n.,;:!?]{1,48}[\n.,;:!?]*|[\n.,;:!?]+")
 #: Cells of the table that a fingerprint holds; a multiple of three.
 CELLS = 12
+#: Bins of the sample that a fingerprint holds.
+BINS = 256
 #: Characters of the documents that are compared together.
 _TOGETHER_CHARS = 1 << 20
 _SEEDS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
 _CHECK = np.uint64(0x27D4EB2F165667C5)
+_SAMPLE = np.uint64(0x85EBCA77C2B2AE63)
+_EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def passage_digests(text: str) -> np.ndarray:
@@ -101,13 +108,36 @@ def _flat(digests: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(digests)), [len(d) for d in digests]), np.concatenate([*digests, np.zeros(0, np.uint64)])
 
 
+def _samples(owners: np.ndarray, digests: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` owners, the least hash in each bin as a byte from 1; 0 if the bin is empty."""
+    hashes = mix(digests ^ _SAMPLE)
+    least = np.full(count * BINS, _EMPTY)
+    np.minimum.at(least, owners * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes // np.uint64(BINS))
+    return np.where(least == _EMPTY, 0, least % np.uint64(255) + np.uint64(1)).astype(np.uint8).reshape(count, BINS)
+
+
 def fingerprints(digests: Sequence[np.ndarray]) -> list[str]:
-    """The lookup table of each set of digests, as hexadecimal digits."""
+    """The lookup table and the sample of each set of digests, as hexadecimal digits."""
     tables = LookupTables(len(digests), CELLS)
     owners, values = _flat(digests)
     tables.add(owners, values, np.ones(len(values), np.int64))
     parts = np.stack([tables.counts.astype(np.uint64), tables.sums, tables.checks]).reshape(3, -1, CELLS).swapaxes(0, 1)
-    return [part.astype(">u8").tobytes().hex() for part in parts]
+    samples = _samples(owners, values, len(digests))
+    return [part.astype(">u8").tobytes().hex() + sample.tobytes().hex() for part, sample in zip(parts, samples)]
+
+
+def _read(prints: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Tables (counts, sums and checks of all cells) and samples of fingerprints."""
+    data = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), 24 * CELLS + BINS)
+    tables = np.ascontiguousarray(data[:, : 24 * CELLS]).view(">u8").astype(np.uint64)
+    return tables.reshape(-1, 3, CELLS).swapaxes(0, 1).reshape(3, -1), data[:, 24 * CELLS:]
+
+
+def _subtract(left: np.ndarray, right: np.ndarray) -> LookupTables:
+    tables = LookupTables(left.shape[1] // CELLS, CELLS)
+    counts, tables.sums, tables.checks = left - right
+    tables.counts = counts.view(np.int64)
+    return tables
 
 
 def compare_fingerprints(one: str, other: str) -> tuple[np.ndarray, np.ndarray] | None:
@@ -115,14 +145,30 @@ def compare_fingerprints(one: str, other: str) -> tuple[np.ndarray, np.ndarray]
 
     None if more passages differ than can be read from the cells of a fingerprint.
     """
-    parts = [np.frombuffer(bytes.fromhex(f), ">u8").astype(np.uint64).reshape(3, CELLS) for f in (one, other)]
-    tables = LookupTables(1, CELLS)
-    counts, tables.sums, tables.checks = parts[0] - parts[1]
-    tables.counts = counts.view(np.int64)
-    _, digests, times, whole = tables.peel()
+    _, digests, times, whole = _subtract(_read([one])[0], _read([other])[0]).peel()
     return (np.sort(digests[times == 1]), np.sort(digests[times == -1])) if whole[0] else None
 
 
+def likenesses(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """Share of their passages that the texts of the fingerprints ``left[i]`` and ``right[i]`` have in common.
+
+    Exact if the tables can be peeled, and 1 for two texts without passages. Otherwise it is
+    estimated from the samples, with a standard error of at most about 0.03.
+    """
+    if not len(left):
+        return np.zeros(0)
+    (tables, samples), (other_tables, other_samples) = _read(left), _read(right)
+    owner, _, _, whole = _subtract(tables, other_tables).peel()
+    apart = np.bincount(owner, minlength=len(left))
+    total = (tables[0] + other_tables[0]).reshape(-1, CELLS).sum(1).astype(np.int64) // 3
+    exact = np.where(total > 0, (total - apart) / np.maximum(total + apart, 1), 1.0)
+    either, both = ((samples > 0) | (other_samples > 0)).sum(1), ((samples > 0) & (other_samples > 0)).sum(1)
+    same = ((samples == other_samples) & (samples > 0)).sum(1)
+    # Two different digests have the same byte once in 255 times.
+    estimate = (same - both / 255) / (np.maximum(either, 1) * 254 / 255)
+    return np.where(whole, exact, np.clip(estimate, 0, 1))
+
+
 def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For each ``i``, the digests that only ``left[i]`` has, and those that only ``right[i]`` has."""
     only_left, only_right = ([np.zeros(0, np.uint64)] * len(left) for _ in range(2))
@@ -148,20 +194,6 @@ def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tupl
     return only_left, only_right
 
 
-def _shares(
-    left: Sequence[np.ndarray], right: Sequence[np.ndarray], only_left: Sequence[np.ndarray], only_right: Sequence[np.ndarray]
-) -> np.ndarray:
-    apart = np.array([len(a) + len(b) for a, b in zip(only_left, only_right)])
-    total = np.array([len(a) + len(b) for a, b in zip(left, right)])
-    shared = (total - apart) / 2
-    return np.where(total > 0, shared / np.maximum(shared + apart, 1), 1.0)
-
-
-def likenesses(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-    """Share of the digests of ``left[i]`` and ``right[i]`` that both have; 1 for two empty sets."""
-    return _shares(left, right, *differences(left, right))
-
-
 class _Document(NamedTuple):
     doc_id: int | None
     text: str
@@ -176,16 +208,17 @@ def _compare(documents: list[_Document], following: list[_Document], id_type: pa
         edited.append(here.text[: len(here.text) - cut] + after.text[:cut])
     own, changed = [d.digests for d in documents], [passage_digests(text) for text in edited]
     removed, added = differences(own, changed)
+    prints, edited_prints = fingerprints(own), fingerprints(changed)
     return pa.RecordBatch.from_arrays(
         [
             pa.array([d.doc_id for d in documents], id_type),
             pa.array([len(d.text) for d in documents], pa.int64()),
             pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited]),
-            pa.array(fingerprints(own)),
-            pa.array(fingerprints(changed)),
+            pa.array(prints),
+            pa.array(edited_prints),
             *(pa.array([d.view(np.int64) for d in side], pa.list_(pa.int64())) for side in (removed, added)),
-            pa.array(_shares(own, changed, removed, added)),
-            pa.array(likenesses(own, [d.digests for d in following])),
+            pa.array(likenesses(prints, edited_prints)),
+            pa.array(likenesses(prints, fingerprints([d.digests for d in following]))),
         ],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "removed", "added", "near_edited", "near_next"],
     )
@@ -234,7 +267,7 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     ``added`` are the digests of the passages that only the document or only its edited text
     has, as signed integers. ``near_edited``
     and ``near_next`` say which share of its passages a document has in common with its
-    edited text and with the next document.
+    edited text and with the next document, as :func:`likenesses` finds it from the fingerprints.
 
     Every row of ``docs`` gives one row; a null text counts as empty, and a single document
     is its own next. An empty table gives an empty result; further columns are left out.
