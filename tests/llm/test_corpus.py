@@ -246,6 +246,32 @@ def test_nearest_vectors_match_all_products(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_nearest_vectors_with_ties_blocks_of_queries_and_few_candidates(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 4)
+    rows = [(i, [float(i % 3), 1.0]) for i in range(12)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, F.col("vec_id") >= 0, k=3).collect()
+    want = []
+    for i, (a, b) in rows:
+        best = sorted((-int(65536 * (a * c + b * d)), j) for j, (c, d) in rows if j != i)[:3]
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+    few = vector_search.nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
+    assert sorted(map(tuple, few)) == [(0, 1, 1, 65536), (0, 2, 2, 65536)]
+    assert vector_search.nearest_vectors(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_tree_search_finds_what_all_products_give():
+    draw = np.random.default_rng(3)
+    vectors = np.floor(256 * draw.normal(0, 0.3, (5000, 6)))
+    ids, queries = draw.permutation(5000), vectors[:300]
+    best = vector_search.Best(np.full(300, -1), 5, np.full(300, -np.inf))
+    vector_search.search(vector_search.KDTree(ids, vectors), queries, best)
+    for scores, found, products in zip(best.scores, best.ids, queries @ vectors.T):
+        order = np.lexsort((ids, -products))[:5]
+        assert (found.tolist(), scores.tolist()) == (ids[order].tolist(), products[order].tolist())
+
+
 def test_training_order_round_trip(spark, docs):
     folder = run_dir(spark, "training_order_test")
     places = training_order.write_training_order(docs, folder, RANKS, shards=2).collect()

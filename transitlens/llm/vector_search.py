@@ -2,28 +2,30 @@
 
 Every task cuts its vectors into shards and builds a KD-tree over each: the rows are halved
 at the median of the dimension in which they spread most, down to leaves of a few hundred,
-and every leaf keeps its tight bounding box. The inner product of a query with any vector in
-a box is at most that with the box's best corner. A query therefore opens leaves in the
+and every node keeps its tight bounding box. The inner product of a query with any vector in
+a box is at most that with the box's best corner. A query therefore goes down the tree in the
 order of these bounds, best first, and stops at the first that can't reach the k-th best
 score it has.
 
 That k-th score is carried from shard to shard. One shard is searched ahead of all others,
 and what it finds goes out with the queries, so that no task starts from nothing. Queries
-take the same turn through a shard together, which makes opening a leaf one matrix product.
+go through a shard together, which makes opening a node one matrix product.
 
-Queries come in blocks of fixed size; each block meets all vectors in one Spark job.
+Queries come in blocks of fixed size; each block meets all vectors in one Spark job, and what
+it finds is written before the next block comes to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.plans.workspace import run_dir
+
 #: Integer steps per unit of a component.
 SCALE = 256
 #: Vectors under one tree, and at most in a leaf.
@@ -36,26 +38,32 @@ _TOGETHER = 1024
 
 
 class KDTree:
-    """The leaves of a KD-tree: their rows, ordered by id, and their bounding boxes."""
+    """A KD-tree with the tight bounding box of every node; the rows of a leaf are ordered by id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.leaves = []
-        open_nodes = [np.argsort(ids, kind="stable")]
-        while open_nodes:
-            rows = open_nodes.pop()
+        #: Ids and vectors of each leaf, and the first of the two children of each other node.
+        self.leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.children: dict[int, int] = {}
+        low, high = [], []
+        nodes = [np.argsort(ids, kind="stable")]
+        while len(low) < len(nodes):
+            node = len(low)
+            rows = nodes[node]
+            part = vectors[rows]
+            low.append(part.min(0))
+            high.append(part.max(0))
             if len(rows) <= LEAF_ROWS:
-                self.leaves.append((ids[rows], vectors[rows]))
+                self.leaves[node] = ids[rows], part
                 continue
-            part = vectors[rows]
-            values = part[:, np.argmax(part.max(0) - part.min(0))]
-            order, middle = np.argsort(values, kind="stable"), len(rows) // 2
-            open_nodes += [rows[np.sort(half)] for half in (order[:middle], order[middle:])]
-        self.low = np.stack([v.min(0) for _, v in self.leaves])
-        self.high = np.stack([v.max(0) for _, v in self.leaves])
+            order = np.argsort(part[:, np.argmax(high[node] - low[node])], kind="stable")
+            middle = len(rows) // 2
+            self.children[node] = len(nodes)
+            nodes += [rows[np.sort(half)] for half in (order[:middle], order[middle:])]
+        self.low, self.high = np.stack(low), np.stack(high)
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The largest inner product that each query can have in each leaf's box."""
-        return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+    def bounds(self, queries: np.ndarray, nodes: slice) -> np.ndarray:
+        """The largest inner product that each query can have in the box of each of ``nodes``."""
+        return np.maximum(queries, 0) @ self.high[nodes].T + np.minimum(queries, 0) @ self.low[nodes].T
 
 
 class Best:
@@ -66,9 +74,9 @@ class Best:
         self.scores = np.full((len(query_ids), k), -np.inf)
         self.ids = np.full((len(query_ids), k), np.iinfo(np.int64).max)
 
-    def reach(self) -> np.ndarray:
+    def reach(self, queries: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The score that a vector needs to be among a query's best."""
-        return np.maximum(self.scores[:, -1], self.floor)
+        return np.maximum(self.scores[queries, -1], self.floor[queries])
 
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take up ``scores[i, j]`` of query ``queries[i]`` with ``ids[j]``, which ascend."""
@@ -82,21 +90,30 @@ class Best:
 
 
 def search(tree: KDTree, queries: np.ndarray, best: Best) -> None:
-    """Bring ``best`` up to date with the vectors of ``tree``."""
+    """Bring ``best`` up to date with the vectors of ``tree``.
+
+    Each query opens the node with the highest bound of those it has met, and is done when
+    that bound can't reach its k-th best score. Bounds of nodes not met or done are -inf.
+    """
     for start in range(0, len(queries), _TOGETHER):
         rows = np.arange(start, min(start + _TOGETHER, len(queries)))
-        bounds = tree.bounds(queries[rows])
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        for turn in range(len(tree.leaves)):
-            leaf = order[:, turn]
-            going = bounds[np.arange(len(rows)), leaf] >= best.reach()[rows]
-            if not going.any():
-                break
-            rows, bounds, order, leaf = rows[going], bounds[going], order[going], leaf[going]
-            for i in np.unique(leaf):
-                ids, vectors = tree.leaves[i]
-                here = rows[leaf == i]
-                best.add(here, ids, queries[here] @ vectors.T)
+        bounds = np.full((len(rows), len(tree.low)), -np.inf)
+        bounds[:, :1] = tree.bounds(queries[rows], slice(1))
+        while len(rows):
+            node = np.argmax(bounds, axis=1)
+            highest = bounds[np.arange(len(rows)), node]
+            going = (highest > -np.inf) & (highest >= best.reach(rows))
+            rows, bounds, node = rows[going], bounds[going], node[going]
+            bounds[np.arange(len(rows)), node] = -np.inf
+            for i in np.unique(node).tolist():
+                here = np.flatnonzero(node == i)
+                asking = queries[rows[here]]
+                if i in tree.leaves:
+                    ids, vectors = tree.leaves[i]
+                    best.add(rows[here], ids, asking @ vectors.T)
+                else:
+                    both = slice(tree.children[i], tree.children[i] + 2)
+                    bounds[here, both] = tree.bounds(asking, both)
 
 
 def _integers(vectors: pa.Array, width: int) -> np.ndarray:
@@ -141,7 +158,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     width, = usable.agg(F.max(F.size("vector"))).first()
     blocks = asking.count() // QUERY_BLOCK + 1
     schema = "query_id long, vec_id long, score long"
-    found = []
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    folder, found = run_dir(spark, "nearest_vectors"), []
     for block in range(blocks):
         # A block has about QUERY_BLOCK rows, however many queries there are.
         rows = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "vector").toArrow()
@@ -165,8 +183,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                 ["query_id", "vec_id", "score"],
             )
 
-        found.append(usable.select("vec_id", "vector").mapInArrow(look, schema))
-    every = reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+        every = usable.select("vec_id", "vector").mapInArrow(look, schema)
+        ranked = every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        found.append(f"{folder}/{block}")
+        ranked.select("query_id", "rank", "vec_id", "score").write.parquet(found[-1])
+        sent.destroy()
+    ranks = "query_id long, rank int, vec_id long, score long"
+    return spark.read.schema(ranks).parquet(*found) if found else spark.createDataFrame([], ranks)
