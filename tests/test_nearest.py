@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.operators.graph import stop_attributes
-from transitlens.operators.nearest import nearest_places, suggested_links
+from transitlens.operators.nearest import _in_space, cells_within_reach, nearest_places, suggested_links
 from transitlens.sources import schemas, tables
 
 
@@ -68,3 +68,14 @@ def test_no_well_connected_stop(spark):
     got = suggested_links(stops, spark.createDataFrame([], schemas.ROUTES))
     assert sorted(map(tuple, got.collect())) == [(1, None, None), (2, None, None)]
     assert suggested_links(stops.where(F.lit(False)), spark.createDataFrame([], schemas.ROUTES)).count() == 0
+
+
+def test_few_cells_are_compared_in_a_crowded_town(spark):
+    draw = random.Random(4)
+    # Searches in, beside and far from a town of made-up places, about 60 metres apart.
+    town = [(i, 48 + draw.random() * 0.05, 16 + draw.random() * 0.05) for i in range(6000)]
+    around = [(i, 48 + draw.random() * 0.07, 16 + draw.random() * 0.07) for i in range(500)] + [(500, -20.0, 30.0)]
+    points = [_in_space(spark.createDataFrame(x, "id long, latitude double, longitude double")) for x in (around, town)]
+    cells = cells_within_reach(points[0], points[1].checkpoint())
+    assert len(set(map(tuple, cells.select("latitude", "longitude").collect()))) == 501
+    assert cells.count() < 8 * 501

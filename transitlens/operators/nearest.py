@@ -2,11 +2,13 @@
 
 Places are points on the unit sphere in space, so there are no seams at the poles or at the 180th
 meridian, and the shortest chord has the shortest way around. The places to be found are sorted
-into a pyramid of cubic cells, each known by the box around its places. All searches start at the
-top and go down together. At each level a search looks into the cells it still has: every box
-holds a place, so its farthest corner limits how far the nearest can be, and boxes that are wholly
-beyond the least limit are dropped. A few cells are left of each level, whether places are dense
-or sparse, and no search is compared with all places of a crowded town.
+into a pyramid of cubic cells, each known by the box around its places. Every box holds a place, so
+its farthest corner limits how far the nearest can be, and boxes wholly beyond the limit are dropped.
+
+All searches go down together, twice. The first time each follows only the box nearest to it, which
+costs one row a level and mostly leaves a limit close to the distance sought. The second time they
+look into all boxes within the limit, which are then few. The limit gets closer still on the way, so
+a search that was misled at first isn't compared with all places of a crowded town.
 
 Places with the same position are searched for once.
 """
@@ -28,6 +30,8 @@ EARTH_RADIUS_KM = 6371.0
 LEVELS = 9
 _BITS = 2 * LEVELS
 _AXES = ("x", "y", "z")
+#: Levels with at most so many boxes (about 10 MB) are sent to all searches.
+BROADCAST_BOXES = 100_000
 
 
 def usable_position(latitude: Column, longitude: Column) -> Column:
@@ -43,21 +47,75 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
+def _point() -> list[Column]:
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
+
+
 def _in_space(places: DataFrame) -> DataFrame:
     """Distinct positions with the least ``id`` at each, their point in space, and its finest cell."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
     # -0.0 and 0.0 are one position.
     points = places.select("id", (F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"))
-    points = points.groupBy("latitude", "longitude").agg(F.min("id").alias("id")).select(
-        "*", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")
+    points = points.groupBy("latitude", "longitude").agg(F.min("id").alias("id")).select("*", *_point())
+    return points.withColumn("cell", _cell([F.floor((F.col(c) + 1) * (1 << (_BITS - 1))).cast("long") for c in _AXES]))
+
+
+def _cell(steps: list[Column]) -> Column:
+    """One number for the finest cell at these steps along the axes."""
+    x, y, z = (F.greatest(F.least(s, F.lit((1 << _BITS) - 1)), F.lit(0)) for s in steps)
+    return F.shiftleft(x, 2 * _BITS).bitwiseOR(F.shiftleft(y, _BITS)).bitwiseOR(z)
+
+
+def _above(cell: Column, level: int) -> Column:
+    """The cell of ``level`` that holds ``cell``, by the number of its first finest cell."""
+    kept = ((1 << _BITS) - 1) ^ ((1 << 2 * (LEVELS - level)) - 1)
+    return cell.bitwiseAND(F.lit(kept << 2 * _BITS | kept << _BITS | kept))
+
+
+def _pyramid(targets: DataFrame) -> list[DataFrame]:
+    """For each level from the top, its cells with the box around their places, and the cell ``above``."""
+    levels, below = [], targets.select("cell", *[F.col(c).alias(f"{name}_{c}") for c in _AXES for name in ("least", "most")])
+    for level in range(LEVELS, 0, -1):
+        sides = [f(f"{name}_{c}").alias(f"{name}_{c}") for c in _AXES for name, f in (("least", F.min), ("most", F.max))]
+        below = below.groupBy(_above(F.col("cell"), level).alias("cell")).agg(*sides).checkpoint()
+        boxes = below.withColumn("above", _above(F.col("cell"), level - 1))
+        small = below.limit(BROADCAST_BOXES + 1).count() <= BROADCAST_BOXES
+        levels.append(F.broadcast(boxes) if small else boxes)
+    return levels[::-1]
+
+
+def _look_inside(found: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The boxes inside the cells that searches are ``at``, with the squares of the least and the
+    greatest distance that a place in them can have."""
+    apart = [(F.col(f"least_{c}") - F.col(c), F.col(c) - F.col(f"most_{c}")) for c in _AXES]
+    near = sum(F.pow(F.greatest(*sides, F.lit(0.0)), 2) for sides in apart)
+    far = sum(F.pow(F.greatest(*[F.abs(s) for s in sides]), 2) for sides in apart)
+    here = found.select("latitude", "longitude", "at", "limit", *_point())
+    return here.join(boxes, F.col("at") == F.col("above")).select(
+        "latitude", "longitude", F.col("cell").alias("at"), near.alias("near"), F.least("limit", far).alias("limit")
     )
-    steps = {c: F.least(F.floor((F.col(c) + 1) * (1 << (_BITS - 1))), F.lit((1 << _BITS) - 1)).cast("long") for c in _AXES}
-    return points.withColumn("cell", F.struct(*[F.greatest(s, F.lit(0)).alias(c) for c, s in steps.items()]))
 
 
-def _above(cell: Column, levels: int) -> Column:
-    """The cell so many levels higher up that holds ``cell``."""
-    return F.struct(*[F.shiftright(cell[c], 2 * levels).alias(c) for c in _AXES])
+def cells_within_reach(searches: DataFrame, targets: DataFrame) -> DataFrame:
+    """``latitude, longitude, at``: the finest cells that can hold the nearest place of each search.
+
+    ``searches`` has distinct positions, ``targets`` the points of all places with their ``cell``.
+    """
+    pyramid, where = _pyramid(targets), ["latitude", "longitude"]
+    # There is much to compute for few bytes, so the number of tasks is not left to their size.
+    tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = F.lit(0).cast("long").alias("at")
+    found = searches.select(*where, top, F.lit(5.0).alias("limit")).repartition(tasks, *where)
+    for boxes in pyramid:
+        found = _look_inside(found, boxes).groupBy(*where).agg(F.min_by("at", "near").alias("at"), F.min("limit").alias("limit"))
+    # Written in between, so that no task holds the buffers of both ways down at once.
+    found = found.select(*where, top, "limit").checkpoint().repartition(tasks, *where)
+    # The slack is half a metre, well above the error of the sums.
+    within = F.col("near") <= F.col("limit") * (1 + 1e-9) + 1e-14
+    least = F.min("limit").over(Window.partitionBy(*where))
+    for boxes in pyramid:
+        found = _look_inside(found, boxes).where(within).withColumn("limit", least).where(within).select(*where, "at", "limit")
+    return found.select(*where, "at")
 
 
 def nearest_places(searches: DataFrame, places: DataFrame) -> DataFrame:
@@ -68,23 +126,7 @@ def nearest_places(searches: DataFrame, places: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(places.sparkSession)
     targets = _in_space(places).checkpoint()
-    levels = F.array(*[F.struct(F.lit(i).alias("level"), _above(F.col("cell"), LEVELS - i).alias("box")) for i in range(1, LEVELS + 1)])
-    boxes = targets.select(*_AXES, F.inline(levels)).groupBy("level", "box").agg(
-        *[f(c).alias(f"{name}_{c}") for c in _AXES for name, f in (("least", F.min), ("most", F.max))]
-    ).withColumn("above", _above(F.col("box"), 1)).checkpoint()
-
-    point = ["latitude", "longitude", *_AXES]
-    found = _in_space(searches).select(*point, F.struct(*[F.lit(0).cast("long").alias(c) for c in _AXES]).alias("at"))
-    to_least, to_most = ({c: F.col(f"{name}_{c}") - F.col(c) for c in _AXES} for name in ("least", "most"))
-    near = sum(F.pow(F.greatest(to_least[c], -to_most[c], F.lit(0.0)), 2) for c in _AXES)
-    far = sum(F.pow(F.greatest(F.abs(to_least[c]), F.abs(to_most[c])), 2) for c in _AXES)
-    limit = F.min("far").over(Window.partitionBy("latitude", "longitude"))
-    for level in range(1, LEVELS + 1):
-        inside = found.join(boxes.where(F.col("level") == level), F.col("at") == F.col("above"))
-        measured = inside.select(*point, F.col("box").alias("at"), near.alias("near"), far.alias("far")).withColumn("limit", limit)
-        # The slack is half a metre, well above the error of the sums.
-        found = measured.where(F.col("near") <= F.col("limit") * (1 + 1e-9) + 1e-14).select(*point, "at").checkpoint()
-
+    found = cells_within_reach(_in_space(searches), targets)
     there = targets.select("id", "cell", F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"))
     apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("to_lat"), F.col("to_lon"))
     best = found.join(there, F.col("at") == F.col("cell")).groupBy("latitude", "longitude").agg(
