@@ -105,3 +105,14 @@ def test_no_stops_gives_no_travel_times(spark):
     stops = spark.createDataFrame([], schemas.STOPS)
     routes = spark.createDataFrame([(1, 1, 2, 1, 5)], schemas.ROUTES)
     assert paths.hub_travel_times(stops, routes).count() == 0
+
+
+def test_parts_with_hot_stops(spark, monkeypatch):
+    monkeypatch.setattr(components, "HOT_ROWS", 4)
+    # Two hubs with many neighbours each, a line hanging on one of them, and a pair.
+    links = [(50, 100 + i) for i in range(30)] + [(60, 200 + i) for i in range(20)] + [(129, 10), (10, 11), (7, 8)]
+    nodes = {end for link in links for end in link} | {1}
+    frame = spark.createDataFrame([(n,) for n in nodes], "node long")
+    got = {tuple(r) for r in components.connected_components(frame, spark.createDataFrame(links, "a long, b long")).collect()}
+    parts = [{1}, {7, 8}, {60, *range(200, 220)}, {50, 10, 11, *range(100, 130)}]
+    assert got == {(n, min(part), len(part)) for part in parts for n in part}
