@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from transitlens.operators import components
 from transitlens.operators.components import stop_components
 from transitlens.sources import schemas, tables
 from transitlens.streaming import component_stream
@@ -40,3 +41,21 @@ def test_links_with_a_missing_end_join_nothing(spark):
     ).parquet(folder)
     got = component_stream.update_stop_components(spark, folder, stops, routes, out)
     assert _sorted(got) == [(3, 3, 3), (5, 3, 3), (6, 6, 1), (7, 7, 1), (8, 3, 3)]
+
+
+def test_nodes_of_a_large_part_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(components, "HOT_ROWS", 100)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        large = spark.range(1, 4001, numPartitions=8).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("component_id"))
+        links = spark.createDataFrame([(0, 7), (5000, 5001)], "a long, b long")
+        merged = components.merge_links(large, links)
+        rows = merged.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert {(r.node, r.component_id) for r in merged.collect()} == {(i, 0) for i in range(4001)} | {(5000, 5000), (5001, 5000)}
+        assert max(r["count"] for r in rows) < 1000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
