@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from transitlens.operators.spanning import backbone_links, critical_links
+from transitlens.plans.workspace import shared_dir
 from transitlens.sources import schemas, tables
 
 
@@ -89,3 +92,14 @@ def test_links_match_plain_python(spark, odd_dir, table):
 def test_no_routes(spark):
     routes = spark.createDataFrame([(1, 4, 4, 1, 2), (2, None, 4, 1, 2)], schemas.ROUTES)
     assert backbone_links(routes).count() == critical_links(routes).count() == 0
+
+
+def test_critical_links_write_few_rows_for_each_link(spark):
+    def files():
+        return {f for f in Path(shared_dir(spark), "transitlens").rglob("*.parquet") if f.is_file()}
+
+    before = files()
+    routes = spark.range(4000).selectExpr("id route_id", "id from_stop", "id + 1 to_stop", "1 bus_number", "5 travel_time")
+    assert critical_links(routes).count() == 4000
+    rows = sum(pq.read_metadata(f).num_rows for f in files() - before)
+    assert rows < 14 * 4000, rows

@@ -4,12 +4,15 @@ The skeleton grows by Boruvka's rounds: every part of the network takes the firs
 fixed order of all links, that leads out of it, and parts that are joined so become one. The
 number of parts at least halves in each round, and links within a part are dropped.
 
-For critical links, the skeleton is walked around in one tour per part of the network, which
-passes each of its links once in either direction. What lies between the two passes is what the
-link would cut off. Every other link has a random number, put on both of its stops. In a piece
-that no other link leaves, each number occurs twice, so that their exclusive or is zero; else it
-is zero with a chance of 1 in 2^64. Places in the tours are found by following them back to their
-first step (see ``chains``), so long lines take no more rounds than the logarithm of their length.
+For critical links, the network is drawn together. In each round a coin falls for every part, and
+each tail that has a link to a head joins one through its first such link, so that a fixed share of
+the parts goes in a round. These links make a tree. Every link has a random number, and every stop
+the exclusive or of the numbers of its links. Over all stops on one side of a link, that is its own
+number if no other link leaves the side; else it is so with a chance of 1 in 2^64.
+
+To find what is on that side, every stop sends one passenger to the last stop left of its network.
+The rounds are gone through backwards: what a tail sends through its link is what it had when it
+joined, and what comes in, less what goes out, through the links that joined it to others later.
 """
 
 from __future__ import annotations
@@ -17,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from transitlens.operators.chains import follow_chains
-from transitlens.operators.numbering import number_rows
 from transitlens.plans.workspace import run_dir
 
 
@@ -52,17 +53,16 @@ def _merged_parts(tables: _Tables, choices: DataFrame) -> DataFrame:
     return parts.select("part", "root")
 
 
-def spanning_forest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The skeleton of ``links``, and one stop of each part of the network.
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """The skeleton of ``links``.
 
     ``links`` has distinct ``stop_a, stop_b`` (two different stops) and ``weight``. A link is in the
     skeleton unless links before it, by weight and then by stops, already join its stops.
-    Returns the links of the skeleton and a table with the stops ``root``.
     """
     tables = _Tables(links.sparkSession, "spanning_forest")
     link = F.struct("weight", "stop_a", "stop_b")
     left, did = tables.save(links.select(F.col("stop_a").alias("one"), F.col("stop_b").alias("other"), link.alias("link")))
-    forest, merged = [], []
+    forest = []
     while did["rows"] or not forest:
         sides = F.array(F.struct(F.col("one").alias("part"), F.col("other").alias("to")), F.struct(F.col("other").alias("part"), F.col("one").alias("to")))
         choices, _ = tables.save(
@@ -71,16 +71,14 @@ def spanning_forest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         forest.append(choices.select("link.*").distinct())
         parts = _merged_parts(tables, choices.select("part", "other"))
-        merged.append(parts)
         for side in ("one", "other"):
             left = left.join(parts.select(F.col("part").alias(side), "root"), side).drop(side).withColumnRenamed("root", side)
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         left, did = tables.save(left.where("one != other").select(*ends, "link").groupBy("one", "other").agg(F.min("link").alias("link")))
-    skeleton, all_parts = forest[0], merged[0]
-    for more, parts in zip(forest[1:], merged[1:]):
-        skeleton, all_parts = skeleton.unionByName(more), all_parts.unionByName(parts)
-    roots = all_parts.groupBy("part").agg(F.bool_and(F.col("part") == F.col("root")).alias("stays")).where("stays")
-    return tables.save(skeleton)[0], tables.save(roots.select(F.col("part").alias("root")))[0]
+    skeleton = forest[0]
+    for more in forest[1:]:
+        skeleton = skeleton.unionByName(more)
+    return tables.save(skeleton)[0]
 
 
 def stop_links(routes: DataFrame) -> DataFrame:
@@ -95,50 +93,84 @@ def backbone_links(routes: DataFrame) -> DataFrame:
     """``stop_a, stop_b, travel_time``: the fewest links that keep all connected stops connected, at
     the least total travel time. Routes without a travel time of 0 or more play no part."""
     links = stop_links(routes.where("travel_time >= 0")).withColumnRenamed("travel_time", "weight")
-    return spanning_forest(links)[0].select("stop_a", "stop_b", F.col("weight").alias("travel_time"))
+    return spanning_forest(links).select("stop_a", "stop_b", F.col("weight").alias("travel_time"))
 
 
-def _tour(skeleton: DataFrame, roots: DataFrame) -> DataFrame:
-    """``node, before``: each step ``from, to`` of a tour around every tree, and the step before it.
+def _is_tail(part: str, turn: int) -> Column:
+    """Whether the coin of a part shows tails in round ``turn``."""
+    return F.xxhash64(part, F.lit(turn)) % 2 != 0
 
-    From a stop, the tour goes on to the neighbour that follows the one it came from.
-    """
-    both = F.array(F.struct(F.col("stop_a").alias("at"), F.col("stop_b").alias("to")), F.struct(F.col("stop_b").alias("at"), F.col("stop_a").alias("to")))
-    # Numbered over the whole table, since a hub's neighbours may be too many for one task.
-    steps = number_rows(skeleton.select(F.inline(both)), [F.asc("at"), F.asc("to")], name="place")
-    following = steps.select((F.col("place") - 1).alias("place"), "at", F.col("to").alias("next"))
-    first = steps.groupBy("at").agg(F.min("to").alias("least")).join(roots.select(F.col("root").alias("at"), F.lit(True).alias("is_root")), "at", "left")
-    inner = steps.join(following, ["place", "at"], "left").select("at", "to", "next")
-    around = inner.where("next is null").join(first, "at").select("at", "to", F.col("least").alias("next"), F.coalesce("is_root", F.lit(False)).alias("starts"))
-    linked = inner.where("next is not null").withColumn("starts", F.lit(False)).unionByName(around)
-    before = F.when(~F.col("starts"), F.struct(F.col("to").alias("at"), F.col("at").alias("to")))
-    return linked.select(F.struct("at", F.col("next").alias("to")).alias("node"), before.alias("before"))
+
+def _joined_parts(left: DataFrame, weights: DataFrame, turn: int) -> DataFrame:
+    """``part, link, head, from_one, stops, number`` of every tail; without a head if it joins none."""
+    one_moves, other_moves = _is_tail("one", turn), _is_tail("other", turn)
+    ways = left.where(one_moves != other_moves).select(
+        F.when(one_moves, F.col("one")).otherwise(F.col("other")).alias("part"),
+        F.struct("link", F.when(one_moves, F.col("other")).otherwise(F.col("one")).alias("head"), one_moves.alias("from_one")).alias("way"),
+    )
+    return ways.unionByName(weights.where(_is_tail("part", turn)), allowMissingColumns=True).groupBy("part").agg(
+        F.min("way").alias("way"), F.sum("stops").alias("stops"), F.bit_xor("number").alias("number")
+    ).select("part", "way.*", "stops", "number")
+
+
+def _links_between(left: DataFrame, joined: DataFrame, turn: int) -> DataFrame:
+    """The links that still lead from one part to another, with the parts they joined before."""
+    left = left.select("one", "other", "link", F.col("one").alias("was_one"), F.col("other").alias("was_other"))
+    for side in ("one", "other"):
+        moved = left.where(_is_tail(side, turn)).join(joined.select(F.col("part").alias(side), "head"), side, "left")
+        left = left.where(~_is_tail(side, turn)).unionByName(moved.withColumn(side, F.coalesce("head", side)).drop("head"))
+    left = left.where("one != other")
+    if turn % 4 < 3:
+        return left
+    # Of all links between the same two parts one will do, but looking for them costs a shuffle.
+    ends = F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")
+    return left.groupBy(*ends).agg(F.min(F.struct("link", "one", "other", "was_one", "was_other")).alias("first")).select("first.*")
 
 
 def critical_links(routes: DataFrame) -> DataFrame:
     """``stop_a, stop_b, cut_off_stops``: links without which their stops are no longer joined, and
     the stops in the smaller half that is then left."""
     tables = _Tables(routes.sparkSession, "critical_links")
-    links, _ = tables.save(stop_links(routes).select(F.lit(0).alias("weight"), "stop_a", "stop_b"))
-    skeleton, roots = spanning_forest(links)
-
-    others = links.join(skeleton, ["stop_a", "stop_b"], "left_anti").withColumn("number", F.xxhash64("stop_a", "stop_b"))
-    labels = others.select(F.inline(F.array(*[F.struct(F.col(c).alias("at"), "number") for c in ("stop_a", "stop_b")]))).groupBy("at").agg(
-        F.bit_xor("number").alias("label")
-    )
-    tour, _ = tables.save(_tour(skeleton, roots))
-    # One step from each stop carries its number.
-    carriers = tour.groupBy("node.at").agg(F.min("node.to").alias("to")).join(labels, "at").select(F.struct("at", "to").alias("node"), "label")
-    steps = follow_chains(
-        tour.join(carriers, "node", "left").select("node", "before", F.coalesce("label", F.lit(0)).cast("long").alias("label"), F.lit(0).alias("mark"))
-    )
-    sizes = steps.groupBy("first").agg((F.count(F.lit(1)) / 2 + 1).cast("long").alias("stops"))
-    ends = F.least("node.at", "node.to").alias("stop_a"), F.greatest("node.at", "node.to").alias("stop_b")
-    passed = steps.groupBy(*ends).agg(
-        F.bit_xor("label").alias("leaving"), F.first("first").alias("first"),
-        ((F.max("steps") - F.min("steps") + 1) / 2).cast("long").alias("behind"),
+    # The hash of a single bigint is never that of another, so the numbers are distinct.
+    links, did = tables.save(stop_links(routes).select("stop_a", "stop_b", F.xxhash64(F.monotonically_increasing_id()).alias("link")))
+    left = links.select(F.col("stop_a").alias("one"), F.col("stop_b").alias("other"), "link")
+    weights, _ = tables.save(
+        left.select(F.explode(F.array("one", "other")).alias("part"), "link").groupBy("part")
+        .agg(F.lit(1).cast("long").alias("stops"), F.bit_xor("link").alias("number"))
     )
-    critical, _ = tables.save(passed.where("leaving = 0"))
-    return critical.join(tables.save(sizes)[0], "first").select(
-        "stop_a", "stop_b", F.least("behind", F.col("stops") - F.col("behind")).alias("cut_off_stops")
+    rounds, count = [], did["rows"]
+    while count:
+        turn = len(rounds)
+        joined, _ = tables.save(_joined_parts(left, weights, turn))
+        stay = joined.select(F.coalesce("head", "part").alias("part"), "stops", "number")
+        weights = weights.where(~_is_tail("part", turn)).unionByName(stay)
+        # One table for both, since small rounds cost as much as the number of their jobs.
+        both, did = tables.save(_links_between(left, joined, turn).unionByName(weights, allowMissingColumns=True), links=F.col("link").isNotNull())
+        left, weights = both.where("link is not null").drop(*weights.columns), both.where("link is null").select(weights.columns)
+        rounds.append((joined.where("head is not null"), left))
+        count = did["links"]
+
+    # ``sent``: passengers from the side of ``stop_a`` to that of ``stop_b``; ``total``: stops of the network.
+    known = weights.groupBy("part").agg(F.sum("stops").alias("total")).select(
+        "part", "total", F.lit(None).cast("long").alias("link"), F.lit(0).cast("long").alias("sent"), F.lit(0).cast("long").alias("leaving")
     )
+    known, _ = tables.save(known)
+    folders = [f"{tables.folder}/{tables.count}"]
+    for turn, (joined, later) in reversed(list(enumerate(rounds))):
+        ends = F.array(
+            F.struct(F.col("was_one").alias("part"), (-F.col("sent")).alias("came"), "leaving"),
+            F.struct(F.col("was_other").alias("part"), F.col("sent").alias("came"), "leaving"),
+        )
+        through = known.where("link is not null").join(later.select("link", "was_one", "was_other"), "link").select(F.inline(ends))
+        came = through.where(_is_tail("part", turn)).groupBy("part").agg(F.sum("came").alias("came"), F.bit_xor("leaving").alias("leaving"))
+        sent = F.col("stops") + F.coalesce("came", F.lit(0))
+        found, _ = tables.save(
+            joined.join(came, "part", "left").join(known.select(F.col("part").alias("head"), "total"), "head").select(
+                "part", "total", "link", F.when(F.col("from_one"), sent).otherwise(-sent).alias("sent"),
+                F.col("number").bitwiseXOR(F.coalesce("leaving", F.lit(0))).alias("leaving"),
+            )
+        )
+        folders.append(f"{tables.folder}/{tables.count}")
+        known = tables.spark.read.schema(found.schema).parquet(*folders)
+    behind = F.abs("sent")
+    return known.where("leaving = link").join(links, "link").select("stop_a", "stop_b", F.least(behind, F.col("total") - behind).alias("cut_off_stops"))
