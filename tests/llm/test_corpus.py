@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -155,6 +156,29 @@ def test_token_ids_match_reference_encoder(docs):
     assert decoded == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(_texts())}
 
 
+def test_token_ids_around_all_kinds_of_white_space(monkeypatch):
+    words = byte_bpe.BytePairVocabulary(open(RANKS, "rb").read())
+    reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    draw = random.Random(5)
+    parts = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000", "a", "é", "à", "中", "it's", "9!", "word" * 7, "x" * 33, "long" * 40]
+    texts = ["", *parts, *("".join(draw.choices(parts, k=12)) for _ in range(500)), ""]
+    monkeypatch.setattr(byte_bpe, "_BLOCK_CHARS", 2000)
+    monkeypatch.setattr(byte_bpe, "KEPT_STRETCHES", 300)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == [reference.encode_ordinary(t) for t in texts]
+
+
+def test_kept_token_ids_take_little_memory():
+    words = byte_bpe.BytePairVocabulary(open(RANKS, "rb").read())
+    text = " ".join(f"w{i:x}" for i in range(100_000))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for _ in words.encode([text]):
+        pass
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 100 * 100_000
+
+
 def test_shards_keep_equal_texts_together(docs):
     rows = sharding.assign_shards(docs, 3).collect()
     shard = {r.doc_id: r.shard for r in rows}

@@ -10,37 +10,43 @@ Merging uses a segment tree over the byte positions of a match. A leaf holds the
 the pair that starts at its position, each inner node the least of its children, and the
 root therefore the next merge; a merge changes three leaves and their ancestors. Many
 matches of similar length are merged in step with one another, so that each step is a few
-array operations.
+array operations. For short matches, which most are, the least of all positions is found anew
+each time instead.
 
 Corpora repeat most of their words, so a task keeps the ids of the stretches it has seen
-lately, up to a fixed number, and only merges new ones.
+lately, up to a fixed number, and only merges new ones. Stretches are found, looked up and
+replaced by their ids as arrays; only new ones become Python strings.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 #: Splits a text into the stretches that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: White space before a run of other characters. No match of the split pattern crosses
-#: from a character that is no white space to one that is, so texts can be cut there.
-_WHITE = r"\t-\r \x85\xa0  -     　"
-_STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_ASCII_WHITE = np.zeros(256, bool)
+_ASCII_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+#: UTF-8 of all other white space, as 24-bit numbers; two bytes have a zero before them.
+_WIDE_WHITE = np.array([
+    int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+])
 
-#: Stretches whose ids a task keeps; about 200 MB.
+#: Stretches whose ids a task keeps; about 50 MB.
 KEPT_STRETCHES = 1_000_000
 #: Leaves of all segment trees that are merged in step.
 _TREE_LEAVES = 1 << 14
+#: Pieces of up to two to the power of this many bytes are merged without trees.
+_SHORT_LEVELS = 5
 #: Characters of text whose new stretches are merged together.
 _BLOCK_CHARS = 1 << 21
 _NO_PAIR = np.int64(1) << 62
@@ -59,6 +65,24 @@ def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
         yield block
 
 
+def _stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of every stretch of ``data`` that can be encoded on its own, in order.
+
+    ``offsets`` has the first byte of each text. No match of the split pattern crosses from a
+    character that is no white space to one that is, so a stretch starts at ASCII white space
+    behind other characters, and at the start of a text.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    white = _ASCII_WHITE[data]
+    cut[1:-1] = white[1:] & ~white[:-1]
+    at = np.flatnonzero(cut[1:-1] & (data[:-1] >= 0x80)) + 1
+    last = data[at - 1].astype(np.int64) | data[at - 2].astype(np.int64) << 8
+    wide = np.isin(last, _WIDE_WHITE) | np.isin(last | data[at - 3].astype(np.int64) << 16, _WIDE_WHITE)
+    cut[at[wide]] = False
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
 class BytePairVocabulary:
     """Tokens by rank, and the ranks that neighbouring tokens merge into."""
 
@@ -81,8 +105,8 @@ class BytePairVocabulary:
 
     def forget(self) -> None:
         """Drop the ids of all stretches, so that a worker waiting for its next task is small."""
-        self._kept: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
+        self._kept = pa.array([], pa.large_string())
+        self._kept_ids, self._kept_sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merged pair, or ``_NO_PAIR``; a token below 0 is none."""
@@ -140,6 +164,45 @@ class BytePairVocabulary:
         ends = (4 * np.cumsum(kept.sum(1))).tolist()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _merge_short(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """Packed ids of ``pieces``, each of at most ``width`` bytes.
+
+        Merges like :meth:`_merge_in_step`, but the next merge of each piece is the least over
+        all its positions. For few positions that is less work than keeping a tree.
+        """
+        count, bits = len(pieces), (width + 1).bit_length()
+        lengths = np.array([len(p) for p in pieces])
+        # One row per position and one column per piece, read and written by flat indices.
+        # Row 0 and those behind a piece hold no token.
+        token = np.full((width + 2, count), -1, np.int64)
+        raw = np.frombuffer(b"".join([p.ljust(width, b"\0") for p in pieces]), np.uint8).reshape(count, width)
+        token[1:-1] = np.where(np.arange(width)[:, None] < lengths, self._byte_ids[raw.T], -1)
+        after = np.arange(count, (width + 3) * count).reshape(width + 2, count)
+        before = after - 2 * count
+        rows = np.arange(width + 2)[:, None]
+        merges = np.full((width + 2, count), _NO_PAIR, np.int64)
+        rank = self._pair_rank(token[1:-1], token[2:])
+        merges[1:-1] = np.where(rank == _NO_PAIR, _NO_PAIR, rank << bits | rows[1:-1])
+        all_tokens, all_after, all_before, all_merges = (x.reshape(-1) for x in (token, after, before, merges))
+        while True:
+            least = merges.min(0)
+            live = np.flatnonzero(least != _NO_PAIR)
+            if not len(live):
+                break
+            least = least[live]
+            here, merged = (least & ((1 << bits) - 1)) * count + live, least >> bits
+            gone = all_after[here]
+            right, left = all_after[gone], all_before[here]
+            all_tokens[here], all_tokens[gone] = merged, -1
+            all_after[here], all_before[right] = right, here
+            all_merges[gone] = _NO_PAIR
+            for at, rank in ((here, self._pair_rank(merged, all_tokens[right])), (left, self._pair_rank(all_tokens[left], merged))):
+                all_merges[at] = np.where(rank == _NO_PAIR, _NO_PAIR, rank << bits | at // count)
+        kept = token.T >= 0
+        ids = token.T[kept].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(kept.sum(1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
         """Packed ids of each distinct piece, a piece being one match of the split pattern."""
         ids: dict[str, bytes] = {}
@@ -158,33 +221,51 @@ class BytePairVocabulary:
             step = max(1, _TREE_LEAVES >> levels)
             for at in range(0, len(group), step):
                 part = group[at: at + step]
-                ids.update(zip(part, self._merge_in_step([p.encode() for p in part], levels)))
+                raw = [p.encode() for p in part]
+                ids.update(zip(part, self._merge_short(raw, 1 << levels) if levels <= _SHORT_LEVELS else self._merge_in_step(raw, levels)))
         return ids
 
-    def _learn(self, stretches: set[str]) -> None:
-        """Keep the ids of all ``stretches``.
+    def _learn(self, stretches: pa.Array) -> None:
+        """Keep the ids of ``stretches``, none of which is kept yet."""
+        split = [self._pieces.findall(s) for s in stretches.to_numpy(zero_copy_only=False).tolist()]
+        ids = self.encode_pieces(piece for found in split for piece in found)
+        packed = [ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found]) for found in split]
+        self._kept = pa.concat_arrays([self._kept, stretches])
+        self._kept_ids = np.append(self._kept_ids, np.frombuffer(b"".join(packed), "<u4"))
+        self._kept_sizes = np.append(self._kept_sizes, np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
+
+    def _places(self, stretches: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``stretches`` is among the kept ones.
 
-        When half of the room is full, its stretches count as earlier ones. Those are moved
-        back when they occur again, and forgotten when the next half is full.
+        New ones are learned. If there is no room for them, all others are forgotten first.
         """
-        new = stretches.difference(self._kept)
-        if len(self._kept) + len(new) > KEPT_STRETCHES // 2:
-            self._kept, self._earlier, new = {}, self._kept, stretches
-        self._kept.update((s, self._earlier[s]) for s in new.intersection(self._earlier))
-        split = {s: self._pieces.findall(s) for s in new.difference(self._earlier)}
-        pieces = {p for found in split.values() for p in found}
-        ids = self.encode_pieces(pieces.difference(self._kept))
-        ids.update((p, self._kept[p]) for p in pieces.intersection(self._kept))
-        for stretch, found in split.items():
-            self._kept[stretch] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
+        place = pc.index_in(stretches, self._kept)
+        if len(self._kept) + place.null_count > KEPT_STRETCHES:
+            self.forget()
+            place = pc.index_in(stretches, self._kept)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[new] = len(self._kept) + np.arange(new.sum())
+        self._learn(stretches.filter(pa.array(new)))
+        return place
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         for block in _blocks(texts):
-            split = [_STRETCH.findall(text) for text in block]
-            self._learn(set().union(*split))
-            for stretches in split:
-                yield b"".join(map(self._kept.__getitem__, stretches))
+            raw = [text.encode() for text in block]
+            offsets = np.cumsum([0, *map(len, raw)])
+            data = b"".join(raw)
+            starts = _stretches(np.frombuffer(data, np.uint8), offsets)
+            ends = pa.py_buffer(np.append(starts, len(data)))
+            found = pa.Array.from_buffers(pa.large_string(), len(starts), [None, ends, pa.py_buffer(data)]).dictionary_encode()
+            kept = self._places(found.dictionary)[found.indices.to_numpy()]
+            # Each stretch takes its ids from where they are kept.
+            sizes = self._kept_sizes[kept]
+            after = np.cumsum(np.append(0, sizes))
+            shift = (np.cumsum(self._kept_sizes) - self._kept_sizes)[kept] - after[:-1]
+            ids = self._kept_ids[np.repeat(shift, sizes) + np.arange(after[-1])]
+            bounds = after[np.searchsorted(starts, offsets)].tolist()
+            yield from (ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that little-endian unsigned 32-bit ids stand for."""
