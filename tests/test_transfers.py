@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import deque
 
+from transitlens.operators import transfers
 from transitlens.operators.transfers import fewest_rides, hub_transfers
 from transitlens.sources import schemas, tables
 
@@ -46,3 +47,12 @@ def test_fewest_hops_are_not_fewest_rides(spark):
 def test_no_stops(spark):
     routes = spark.createDataFrame([(1, 1, 2, 1, 5)], schemas.ROUTES)
     assert hub_transfers(spark.createDataFrame([], schemas.STOPS), routes).count() == 0
+
+
+def test_a_round_looks_up_only_the_stops_it_reaches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transfers, "run_dir", lambda *_: str(tmp_path / "run"))
+    hops = [(i, i + 1, 1) for i in range(1, 5)] + [(1, 100 + i, 2) for i in range(50)]
+    routes = spark.createDataFrame([(i, *h, 5) for i, h in enumerate(hops)], schemas.ROUTES)
+    assert fewest_rides(spark.createDataFrame([(1,)], "stop_id long"), routes).count() == 55
+    rounds = [spark.read.parquet(str(tmp_path / "run" / f"reached-{i}")).count() for i in range(1, 6)]
+    assert rounds == [51, 1, 1, 1, 0]

@@ -7,7 +7,8 @@ with any other, boarding anew is no worse.
 All numbers of rides are searched at once. A round goes one hop on from the pairs that were new
 or better in the last one, and it ends when there are none, after as many rounds as the longest
 best path has hops. Only what a round adds is written; what is known of a stop is the least over
-all rounds.
+all rounds. The stops that a round reaches are written before they are compared with what is known,
+so that Spark knows how many there are: most rounds reach few, and only look those up.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from transitlens.operators import connectivity as conn_ops
-from transitlens.plans.workspace import ensure_checkpoint_dir, run_dir
+from transitlens.plans.workspace import run_dir
 
 
 def fewest_rides(sources: DataFrame, routes: DataFrame) -> DataFrame:
@@ -25,9 +26,13 @@ def fewest_rides(sources: DataFrame, routes: DataFrame) -> DataFrame:
     Hops without an end or a bus play no part. Sources have 0 rides.
     """
     spark = routes.sparkSession
-    ensure_checkpoint_dir(spark)
     folder, written = run_dir(spark, "fewest_rides"), []
-    hops = routes.select("from_stop", "to_stop", "bus_number").dropna().distinct().checkpoint()
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    hops = stored(routes.select("from_stop", "to_stop", "bus_number").dropna().distinct(), "hops")
 
     def save(found: DataFrame) -> tuple[DataFrame, int]:
         seen, path = Observation(), f"{folder}/{len(written)}"
@@ -41,20 +46,22 @@ def fewest_rides(sources: DataFrame, routes: DataFrame) -> DataFrame:
     ).distinct())
     while count:
         ride_on = F.array_contains("buses", F.col("bus_number"))
-        reached = (
+        reached = stored(
             fresh.join(hops, F.col("stop") == F.col("from_stop")).where(ride_on | F.col("better"))
             .groupBy("to_stop", "bus_number").agg(F.min(F.when(ride_on, F.col("rides")).otherwise(F.col("rides") + 1)).alias("now"))
             .groupBy("to_stop").agg(F.min("now").alias("now"), F.collect_list(F.struct("now", "bus_number")).alias("by"))
+            .select("to_stop", "now", F.transform(F.filter("by", lambda b: b["now"] == F.col("now")), lambda b: b["bus_number"]).alias("fastest")),
+            f"reached-{len(written)}",
         )
-        known = spark.read.schema(fresh.schema).parquet(*written).groupBy("stop").agg(
+        before = spark.read.schema(fresh.schema).parquet(*written)
+        known = before.join(reached, F.col("stop") == F.col("to_stop"), "left_semi").groupBy("stop").agg(
             F.min("rides").alias("least"), F.collect_list(F.struct("rides", "buses")).alias("before")
         )
         better = F.col("least").isNull() | (F.col("now") < F.col("least"))
-        fastest = F.transform(F.filter("by", lambda b: b["now"] == F.col("now")), lambda b: b["bus_number"])
         same = F.flatten(F.transform(F.filter("before", lambda b: b["rides"] == F.col("now")), lambda b: b["buses"]))
         found = reached.join(known, F.col("to_stop") == F.col("stop"), "left").where("least is null or now <= least").select(
             F.col("to_stop").alias("stop"), F.col("now").alias("rides"),
-            F.when(better, fastest).otherwise(F.array_except(fastest, same)).alias("buses"), better.alias("better"),
+            F.when(better, F.col("fastest")).otherwise(F.array_except("fastest", same)).alias("buses"), better.alias("better"),
         )
         fresh, count = save(found.where(F.size("buses") > 0))
     return spark.read.schema(fresh.schema).parquet(*written).groupBy(F.col("stop").alias("stop_id")).agg(F.min("rides").alias("rides"))
