@@ -107,6 +107,7 @@ class BytePairVocabulary:
         """Drop the ids of all stretches, so that a worker waiting for its next task is small."""
         self._kept = pa.array([], pa.large_string())
         self._kept_ids, self._kept_sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        pa.default_memory_pool().release_unused()
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merged pair, or ``_NO_PAIR``; a token below 0 is none."""
