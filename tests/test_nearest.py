@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.operators.graph import stop_attributes
-from transitlens.operators.nearest import _in_space, cells_within_reach, nearest_places, suggested_links
+from transitlens.operators.nearest import LEVELS, _in_space, _pyramid, cells_within_reach, nearest_places, suggested_links
 from transitlens.sources import schemas, tables
 
 
@@ -79,3 +79,25 @@ def test_few_cells_are_compared_in_a_crowded_town(spark):
     cells = cells_within_reach(points[0], points[1].checkpoint())
     assert len(set(map(tuple, cells.select("latitude", "longitude").collect()))) == 501
     assert cells.count() < 8 * 501
+
+
+def test_cells_with_few_places_are_not_divided(spark):
+    draw = random.Random(5)
+    # A made-up town with places about 60 metres apart, and one more with 200 places at a crossing.
+    town = [(i, 48 + draw.random() * 0.05, 16 + draw.random() * 0.05) for i in range(6000)]
+    crossing = [(10_000 + i, 48.2 + draw.random() * 0.0003, 16.2 + draw.random() * 0.0003) for i in range(200)]
+    last = [
+        max(_pyramid(_in_space(spark.createDataFrame(x, "id long, latitude double, longitude double"))))
+        for x in (town[:50], town, town + crossing)
+    ]
+    assert last[0] < last[1] < last[2] == LEVELS
+
+
+def test_repeated_ids_shared_positions_and_missing_ones(spark):
+    # Made-up stops: 1 is listed twice, 2 and 3 share a position, as do the hubs 8 and 9, and 4 has none.
+    stops = [(1, "b", 10.0, 10.0), (1, "a", 50.0, 10.0), (2, None, 50.1, 10.0), (3, "c", 50.1, 10.0), (4, "d", None, 10.0)]
+    hubs = [(9, "h", 50.2, 10.0), (8, "h", 50.2, 10.0), (7, "h", 10.0, 10.1), (6, "h", 0.0, 0.0)]
+    routes = [(i, hub, hub, None, None) for i, hub in enumerate([6, 7, 8, 9] * 3)] + [(99, None, 1, 1, 1)]
+    got = suggested_links(spark.createDataFrame(stops + hubs, schemas.STOPS), spark.createDataFrame(routes, schemas.ROUTES))
+    found = {r.stop_id: (r.link_to, r.distance_km and round(r.distance_km, 2)) for r in got.collect()}
+    assert found == {1: (8, 22.24), 2: (8, 11.12), 3: (8, 11.12), 4: (None, None)}

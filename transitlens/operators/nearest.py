Compare few places directly when looking for the nearest stop (suggested_links)

Symptom: suggested_links shuffled 228 MB to link the stops of a 0.06 GB network (3.2 million rows).
Evidence: The finest cells held 1.3 well-connected stops each, yet all searches and cells were shuffled twice to look into them. Searches were also dealt out once more between the two ways down, in a way that the next step couldn't use.
Fix: Cells are divided further only as long as some hold more than 64 places; the places in them are then compared one by one. Each cell keeps one of its places, which limits the search more closely than the far corner of its box.
Effect: at 1 GB of input CPU 740 -> 798 s, shuffle 2.57 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 620 -> 537 MB; at 6 GB of input CPU 5935 -> 2807 s, shuffle 21.37 -> 15.06 GB, spill 56.33 -> 6.14 GB, read 2.77 -> 2.77 GB, longest task 122 -> 25 s, peak JVM execution memory of a task 3439 -> 1409 MB; with hot keys, at 1 GB of input CPU 711 -> 707 s, shuffle 2.58 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 620 -> 537 MB.

@@ -2,8 +2,9 @@
 
 Places are points on the unit sphere in space, so there are no seams at the poles or at the 180th
 meridian, and the shortest chord has the shortest way around. The places to be found are sorted
-into a pyramid of cubic cells, each known by the box around its places. Every box holds a place, so
-its farthest corner limits how far the nearest can be, and boxes wholly beyond the limit are dropped.
+into a pyramid of cubic cells, each known by the box around its places and by one of them. That one
+limits how far the nearest can be, and boxes wholly beyond the limit are dropped. The pyramid ends
+where all cells hold few places, which are then compared one by one.
 
 All searches go down together, twice. The first time each follows only the box nearest to it, which
 costs one row a level and mostly leaves a limit close to the distance sought. The second time they
@@ -25,9 +26,12 @@ from transitlens.plans.workspace import ensure_checkpoint_dir
 
 EARTH_RADIUS_KM = 6371.0
 
-#: Levels of the pyramid. The cells of one are a quarter as wide as those of the one before, on
-#: the last level about 50 metres.
+#: The most levels of the pyramid. The cells of one are a quarter as wide as those of the one before,
+#: on the last level about 50 metres.
 LEVELS = 9
+#: Cells with at most so many places aren't divided. A cell has 64 parts, so that looking into them
+#: would take no fewer steps.
+FEW_PLACES = 64
 _BITS = 2 * LEVELS
 _AXES = ("x", "y", "z")
 #: Levels with at most so many boxes (about 10 MB) are sent to all searches.
@@ -40,10 +44,15 @@ def usable_position(latitude: Column, longitude: Column) -> Column:
     return F.coalesce(inside & ~((latitude == 0) & (longitude == 0)), F.lit(False))
 
 
+def _half_chord_square(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """Square of half the straight line between two positions in degrees, on the unit sphere."""
+    half_lat, half_lon = (F.radians(b - a) / 2 for a, b in ((lat, other_lat), (lon, other_lon)))
+    return F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * F.pow(F.sin(half_lon), 2)
+
+
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
     """Great-circle distance between two positions in degrees."""
-    half_lat, half_lon = (F.radians(b - a) / 2 for a, b in ((lat, other_lat), (lon, other_lon)))
-    square = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * F.pow(F.sin(half_lon), 2)
+    square = _half_chord_square(lat, lon, other_lat, other_lon)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
@@ -72,50 +81,63 @@ def _above(cell: Column, level: int) -> Column:
     return cell.bitwiseAND(F.lit(kept << 2 * _BITS | kept << _BITS | kept))
 
 
-def _pyramid(targets: DataFrame) -> list[DataFrame]:
-    """For each level from the top, its cells with the box around their places, and the cell ``above``."""
-    levels, below = [], targets.select("cell", *[F.col(c).alias(f"{name}_{c}") for c in _AXES for name in ("least", "most")])
+def _pyramid(targets: DataFrame) -> dict[int, DataFrame]:
+    """By level from the top, its cells with the box around their places, ``one`` of the places, and the
+    cell ``above``. The last level is the first whose cells all hold few places."""
+    levels, below = {}, targets.select(
+        "cell", F.lit(1).alias("places"), *[F.col(c).alias(f"{name}_{c}") for c in _AXES for name in ("least", "most", "one")]
+    )
     for level in range(LEVELS, 0, -1):
-        sides = [f(f"{name}_{c}").alias(f"{name}_{c}") for c in _AXES for name, f in (("least", F.min), ("most", F.max))]
-        below = below.groupBy(_above(F.col("cell"), level).alias("cell")).agg(*sides).checkpoint()
-        boxes = below.withColumn("above", _above(F.col("cell"), level - 1))
-        small = below.limit(BROADCAST_BOXES + 1).count() <= BROADCAST_BOXES
-        levels.append(F.broadcast(boxes) if small else boxes)
-    return levels[::-1]
+        kept = (("least", F.min), ("most", F.max), ("one", F.first))
+        sides = [f(f"{name}_{c}").alias(f"{name}_{c}") for c in _AXES for name, f in kept]
+        cell = _above(F.col("cell"), level).alias("cell")
+        below = below.groupBy(cell).agg(F.sum("places").alias("places"), *sides).checkpoint()
+        cells, most_places = below.agg(F.count("*"), F.max("places")).first()
+        if (most_places or 0) <= FEW_PLACES:
+            levels = {}
+        boxes = below.drop("places").withColumn("above", _above(F.col("cell"), level - 1))
+        levels[level] = F.broadcast(boxes) if cells <= BROADCAST_BOXES else boxes
+    return dict(sorted(levels.items()))
+
+
+def _within_limit(square: Column) -> Column:
+    """Whether a squared distance in space keeps to the ``limit``. The slack is half a metre, well above
+    the error of the sums."""
+    return square <= F.col("limit") * (1 + 1e-9) + 1e-14
 
 
 def _look_inside(found: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The boxes inside the cells that searches are ``at``, with the squares of the least and the
-    greatest distance that a place in them can have."""
+    """The boxes inside the cells that searches are ``at``, with the square of the least distance that
+    a place in them can have, and the ``limit`` that is set by one of their places."""
     apart = [(F.col(f"least_{c}") - F.col(c), F.col(c) - F.col(f"most_{c}")) for c in _AXES]
     near = sum(F.pow(F.greatest(*sides, F.lit(0.0)), 2) for sides in apart)
-    far = sum(F.pow(F.greatest(*[F.abs(s) for s in sides]), 2) for sides in apart)
+    to_one = sum(F.pow(F.col(f"one_{c}") - F.col(c), 2) for c in _AXES)
     here = found.select("latitude", "longitude", "at", "limit", *_point())
     return here.join(boxes, F.col("at") == F.col("above")).select(
-        "latitude", "longitude", F.col("cell").alias("at"), near.alias("near"), F.least("limit", far).alias("limit")
+        "latitude", "longitude", F.col("cell").alias("at"), near.alias("near"), F.least("limit", to_one).alias("limit")
     )
 
 
-def cells_within_reach(searches: DataFrame, targets: DataFrame) -> DataFrame:
-    """``latitude, longitude, at``: the finest cells that can hold the nearest place of each search.
+def cells_within_reach(searches: DataFrame, targets: DataFrame, pyramid: dict[int, DataFrame] | None = None) -> DataFrame:
+    """``latitude, longitude, at, limit``: the cells of the last level that can hold the nearest place of each
+    search, and the square of the distance in space beyond which it can't be.
 
     ``searches`` has distinct positions, ``targets`` the points of all places with their ``cell``.
+    ``pyramid`` is that of ``targets``, if it has been made already.
     """
-    pyramid, where = _pyramid(targets), ["latitude", "longitude"]
+    levels, where = [*(pyramid or _pyramid(targets)).values()], ["latitude", "longitude"]
     # There is much to compute for few bytes, so the number of tasks is not left to their size.
     tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     top = F.lit(0).cast("long").alias("at")
     found = searches.select(*where, top, F.lit(5.0).alias("limit")).repartition(tasks, *where)
-    for boxes in pyramid:
+    for boxes in levels:
         found = _look_inside(found, boxes).groupBy(*where).agg(F.min_by("at", "near").alias("at"), F.min("limit").alias("limit"))
     # Written in between, so that no task holds the buffers of both ways down at once.
-    found = found.select(*where, top, "limit").checkpoint().repartition(tasks, *where)
-    # The slack is half a metre, well above the error of the sums.
-    within = F.col("near") <= F.col("limit") * (1 + 1e-9) + 1e-14
-    least = F.min("limit").over(Window.partitionBy(*where))
-    for boxes in pyramid:
+    found = found.select(*where, top, "limit").checkpoint()
+    within, least = _within_limit(F.col("near")), F.min("limit").over(Window.partitionBy(*where))
+    for boxes in levels[:-1]:
         found = _look_inside(found, boxes).where(within).withColumn("limit", least).where(within).select(*where, "at", "limit")
-    return found.select(*where, "at")
+    return _look_inside(found, levels[-1]).where(within).select(*where, "at", "limit")
 
 
 def nearest_places(searches: DataFrame, places: DataFrame) -> DataFrame:
@@ -126,11 +148,14 @@ def nearest_places(searches: DataFrame, places: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(places.sparkSession)
     targets = _in_space(places).checkpoint()
-    found = cells_within_reach(_in_space(searches), targets)
-    there = targets.select("id", "cell", F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"))
-    apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("to_lat"), F.col("to_lon"))
-    best = found.join(there, F.col("at") == F.col("cell")).groupBy("latitude", "longitude").agg(
-        F.min(F.struct(apart.alias("distance_km"), F.col("id"))).alias("best")
+    pyramid = _pyramid(targets)
+    found = cells_within_reach(_in_space(searches), targets, pyramid)
+    cell = _above(F.col("cell"), max(pyramid)).alias("cell")
+    there = targets.select("id", cell, F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"))
+    ends = [F.col(c) for c in ("latitude", "longitude", "to_lat", "to_lon")]
+    near = found.join(there, F.col("at") == F.col("cell")).where(_within_limit(4 * _half_chord_square(*ends)))
+    best = near.groupBy("latitude", "longitude").agg(
+        F.min(F.struct(distance_km(*ends).alias("distance_km"), F.col("id"))).alias("best")
     )
     return best.select("latitude", "longitude", F.col("best.id").alias("nearest"), "best.distance_km")
 
