@@ -49,3 +49,11 @@ def test_unknown_stops_are_joined_to_routes_as_they_are(spark, small_dir):
     plan = plan_of(q.routes_to_unknown_stops(spark, small_dir))
     join = plan[re.search(r"\w*Join", plan).start():]
     assert "FileScan parquet" in join and "Scan ExistingRDD" in join and "Aggregate" not in join
+
+
+def test_route_labels_shuffle_no_id_whose_name_is_known(spark, small_dir):
+    """Between the two joins for names only the id that is looked up next is needed."""
+    plan = plan_of(q.route_label(spark, small_dir))
+    between = re.search(r"Project \[([^\n]*)\]\n[^\n]*Join \[from_stop", plan)
+    columns = re.sub(r"coalesce\(.*?\) AS ", "", between[1])
+    assert "to_stop" in columns and "from_name" in columns and "from_stop" not in columns

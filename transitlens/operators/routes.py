@@ -121,12 +121,17 @@ def _name_lookup(stops: DataFrame) -> DataFrame:
     return stop_names(stops).checkpoint()
 
 
-def with_stop_names(routes: DataFrame, names: DataFrame) -> DataFrame:
+def with_stop_names(routes: DataFrame, names: DataFrame, *, or_ids: bool = False) -> DataFrame:
     """Add ``from_name`` and ``to_name`` to route rows (two left joins on a table
-    unique per id)."""
-    src = names.select(F.col("stop_id").alias("from_stop"), F.col("stop_name").alias("from_name"))
-    dst = names.select(F.col("stop_id").alias("to_stop"), F.col("stop_name").alias("to_name"))
-    return routes.join(src, "from_stop", "left").join(dst, "to_stop", "left")
+    unique per id). With ``or_ids`` a missing name is the stop id in digits; whoever
+    needs the names alone then has no id shuffled along once its name is found."""
+    for end in ("from", "to"):
+        stop, name = f"{end}_stop", f"{end}_name"
+        lookup = names.select(F.col("stop_id").alias(stop), F.col("stop_name").alias(name))
+        routes = routes.join(lookup, stop, "left")
+        if or_ids:
+            routes = routes.withColumn(name, F.coalesce(F.col(name), F.col(stop).cast("string")))
+    return routes
 
 
 def routes_with_stop_names(routes: DataFrame, stops: DataFrame) -> DataFrame:
@@ -163,8 +168,9 @@ def shortest_routes(routes: DataFrame, stops: DataFrame, k: int = 3) -> DataFram
 
 def route_labels(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """``route_id, label`` for every route row."""
-    named = with_stop_names(routes, _name_lookup(stops))
-    label = C.route_label("bus_number", "from_name", "from_stop", "to_name", "to_stop", "travel_time")
+    named = with_stop_names(routes, _name_lookup(stops), or_ids=True)
+    no_id = F.lit(None).cast("long")
+    label = C.route_label("bus_number", "from_name", no_id, "to_name", no_id, "travel_time")
     return named.select("route_id", label.alias("label"))
 
 
